@@ -32,3 +32,16 @@ def run_triggered(stream: DataFrame, target: Scd1Table, checkpoint: str, name: s
     query = writer.start()
     query.awaitTermination()
     return len(set(target.versions()) - before)
+
+
+def run_triggered_append(stream: DataFrame, path: str, checkpoint: str, name: str | None = None) -> None:
+    """Append everything available now to Parquet files at ``path``, then stop.
+
+    The file sink records each batch in its own log, so a replayed batch is written once and
+    readers of ``path`` see exactly the committed rows."""
+    writer = stream.writeStream.format("parquet").option("path", path).option(
+        "checkpointLocation", checkpoint
+    ).trigger(availableNow=True)
+    if name:
+        writer = writer.queryName(name)
+    writer.start().awaitTermination()

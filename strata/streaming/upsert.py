@@ -18,12 +18,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.functions.keys import null_safe_equal, require_keys
 from strata.operators.changes import latest_per_key, resolve_tie_break
 from strata.sources import fs
 
 _PREFIX = "batch="
+_HELD = "__held"
 
 
 def merge_latest(current: DataFrame | None, changes: DataFrame, keys: Sequence[str], sequence: str,
@@ -44,7 +46,12 @@ def merge_latest(current: DataFrame | None, changes: DataFrame, keys: Sequence[s
     changed = best.select(*keys)
     untouched = current.join(changed, null_safe_equal(current, changed, keys), "left_anti")
     touched = current.join(changed, null_safe_equal(current, changed, keys), "left_semi")
-    reranked = latest_per_key(touched.unionByName(best, allowMissingColumns=True), keys, sequence, tie)
+    # A version replaces the target row only when it ranks strictly higher: on a full tie the
+    # row already in the target stays.
+    candidates = touched.withColumn(_HELD, F.lit(1)).unionByName(
+        best.withColumn(_HELD, F.lit(0)), allowMissingColumns=True
+    )
+    reranked = latest_per_key(candidates, keys, sequence, [*tie, _HELD]).drop(_HELD)
     return untouched.unionByName(reranked, allowMissingColumns=True).select(*order)
 
 
