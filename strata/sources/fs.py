@@ -25,6 +25,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def complete_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``path`` starting with ``prefix`` that hold a ``_SUCCESS``
+    marker, found with one glob rather than one lookup per folder."""
+    p, fs = _path(spark, f"{path}/{prefix}*/_SUCCESS")
+    found = fs.globStatus(p)
+    if found is None:
+        return []
+    return sorted(str(s.getPath().getParent().getName()) for s in found)
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     p, fs = _path(spark, path)
     fs.mkdirs(p)

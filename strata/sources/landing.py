@@ -113,11 +113,8 @@ class SchemaStore:
         self.location = location.rstrip("/")
 
     def _versions(self) -> list[int]:
-        out = []
-        for name in fs.list_dirs(self.spark, self.location):
-            if name.startswith("version=") and fs.exists(self.spark, f"{self.location}/{name}/_SUCCESS"):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        names = fs.complete_children(self.spark, self.location, "version=")
+        return sorted(int(name.split("=", 1)[1]) for name in names)
 
     def load(self) -> T.StructType | None:
         versions = self._versions()

@@ -1,6 +1,6 @@
 """Incremental processing with Structured Streaming: the type 1 upsert and triggered runs."""
 
 from strata.streaming.refresh import run_triggered, run_triggered_append
-from strata.streaming.upsert import Scd1Table, merge_latest
+from strata.streaming.upsert import Scd1Table, merge_latest, merge_winners
 
-__all__ = ["Scd1Table", "merge_latest", "run_triggered", "run_triggered_append"]
+__all__ = ["Scd1Table", "merge_latest", "merge_winners", "run_triggered", "run_triggered_append"]

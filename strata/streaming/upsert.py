@@ -31,27 +31,32 @@ _HELD = "__held"
 def merge_latest(current: DataFrame | None, changes: DataFrame, keys: Sequence[str], sequence: str,
                  tie_break: Sequence[str] | None = None) -> DataFrame:
     """The target after applying ``changes``: for each key the highest-ranked row among the
-    target's row and the changes, the whole row replaced.
+    target's row and the changes, the whole row replaced."""
+    keys = require_keys(keys)
+    tie = resolve_tie_break(changes, keys, sequence, tie_break)
+    return merge_winners(current, latest_per_key(changes, keys, sequence, tie), keys, sequence, tie)
+
+
+def merge_winners(current: DataFrame | None, best: DataFrame, keys: Sequence[str], sequence: str,
+                  tie_break: Sequence[str]) -> DataFrame:
+    """Merge ``best``, already one row per key, into ``current``.
 
-    Only keys present in ``changes`` are re-ranked. The target is split by a null-safe semi join
+    Only keys present in ``best`` are re-ranked. The target is split by a null-safe semi join
     and anti join on those keys; when the changed keys are small, adaptive execution turns both
-    joins into broadcast joins at run time and the target is never shuffled.
+    joins into broadcast joins at run time and the target is never shuffled. A version replaces
+    the target row only when it ranks strictly higher: on a full tie the target's row stays.
     """
-    keys = require_keys(keys)
-    tie = resolve_tie_break(changes, keys, sequence, tie_break)
-    best = latest_per_key(changes, keys, sequence, tie)
     if current is None:
         return best
+    keys = require_keys(keys)
     order = list(best.columns) + [c for c in current.columns if c not in best.columns]
     changed = best.select(*keys)
     untouched = current.join(changed, null_safe_equal(current, changed, keys), "left_anti")
     touched = current.join(changed, null_safe_equal(current, changed, keys), "left_semi")
-    # A version replaces the target row only when it ranks strictly higher: on a full tie the
-    # row already in the target stays.
     candidates = touched.withColumn(_HELD, F.lit(1)).unionByName(
         best.withColumn(_HELD, F.lit(0)), allowMissingColumns=True
     )
-    reranked = latest_per_key(candidates, keys, sequence, [*tie, _HELD]).drop(_HELD)
+    reranked = latest_per_key(candidates, keys, sequence, [*tie_break, _HELD]).drop(_HELD)
     return untouched.unionByName(reranked, allowMissingColumns=True).select(*order)
 
 
@@ -75,11 +80,8 @@ class Scd1Table:
 
     def versions(self) -> list[int]:
         """Ids of the complete snapshots, oldest first."""
-        ids = []
-        for name in fs.list_dirs(self.spark, self.versions_path):
-            if name.startswith(_PREFIX) and fs.exists(self.spark, f"{self.versions_path}/{name}/_SUCCESS"):
-                ids.append(int(name[len(_PREFIX):]))
-        return sorted(ids)
+        names = fs.complete_children(self.spark, self.versions_path, _PREFIX)
+        return sorted(int(name[len(_PREFIX):]) for name in names)
 
     def latest_version(self, before: int | None = None) -> int | None:
         ids = [v for v in self.versions() if before is None or v < before]
@@ -92,12 +94,15 @@ class Scd1Table:
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Merge one batch of changes and write snapshot ``batch_id``."""
-        changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
+        tie = resolve_tie_break(changes, self.keys, self.sequence, self.tie_break)
+        # The batch's winners feed three parts of the merge; computing them once keeps the
+        # batch from being read and ranked three times.
+        best = latest_per_key(changes, self.keys, self.sequence, tie).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            merged = merge_latest(self.read(before=batch_id), changes, self.keys, self.sequence, self.tie_break)
+            merged = merge_winners(self.read(before=batch_id), best, self.keys, self.sequence, tie)
             merged.write.mode("overwrite").parquet(self.version_path(batch_id))
         finally:
-            changes.unpersist()
+            best.unpersist()
 
     def batch_writer(self, after_write: Callable[[int], None] | None = None
                      ) -> Callable[[DataFrame, int], None]:
