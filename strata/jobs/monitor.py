@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.jobs.tables import read_table
@@ -140,3 +140,29 @@ SELECT * FROM pipeline_events WHERE pipeline_id IN ('ingest_pairs', 'ingest_acco
 EVENT_TYPE_FILTER_SQL = """
 SELECT * FROM pipeline_events WHERE event_type = 'flow_progress'
 """
+
+
+def check_status_changes(spark: SparkSession, tables_dir: str,
+                         pipelines: Sequence[str] = MONITORED_PIPELINES) -> DataFrame:
+    """Days on which a check's daily status differs from its previous reported day: when a check
+    started failing or recovered. The first reported day of a check is not a change."""
+    daily = rollup_quality(_check_items(spark, tables_dir, pipelines))
+    previous = Window.partitionBy("dataset", "expectation").orderBy("execution_date")
+    return (
+        daily.withColumn("previous_date", F.lag("execution_date").over(previous))
+        .withColumn("previous_status", F.lag("status").over(previous))
+        .where(F.col("previous_status").isNotNull() & (F.col("previous_status") != F.col("status")))
+        .select("dataset", "expectation", "previous_date", "previous_status", "execution_date", "status",
+                "failing_records")
+    )
+
+
+CHECK_STATUS_CHANGES_SQL = QUALITY_ROLLUP_SQL.replace(
+    "SELECT dataset, name AS expectation, execution_date,",
+    ", daily AS (SELECT dataset, name AS expectation, execution_date,", 1,
+).rstrip() + """)
+SELECT dataset, expectation, previous_date, previous_status, execution_date, status, failing_records FROM (
+  SELECT *, lag(execution_date) OVER w AS previous_date, lag(status) OVER w AS previous_status
+  FROM daily WINDOW w AS (PARTITION BY dataset, expectation ORDER BY execution_date)
+) WHERE previous_status IS NOT NULL AND previous_status <> status
+"""

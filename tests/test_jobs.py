@@ -35,6 +35,9 @@ JOBS = [
     (layers.silver_projection, layers.SILVER_PROJECTION_SQL),
     (layers.layer_table_write, layers.LAYER_TABLE_WRITE_SQL),
     (layers.layer_table_read, layers.LAYER_TABLE_READ_SQL),
+    (landing.refresh_lag, landing.REFRESH_LAG_SQL),
+    (landing.redelivered_files, landing.REDELIVERED_FILES_SQL),
+    (monitor.check_status_changes, monitor.CHECK_STATUS_CHANGES_SQL),
 ]
 
 
