@@ -6,10 +6,21 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+_FILESYSTEMS: dict[tuple[int, str], object] = {}
+
+
 def _path(spark: SparkSession, path: str):
+    """A Hadoop ``Path`` and its ``FileSystem``; file systems are looked up once per scheme and
+    authority, as each lookup is a round trip to the JVM."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    head = path.split("/", 3)[:3] if "://" in path else path.split(":", 1)[:1] if ":" in path else [""]
+    key = (id(spark.sparkContext), "/".join(head))
+    fs = _FILESYSTEMS.get(key)
+    if fs is None:
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        _FILESYSTEMS[key] = fs
+    return p, fs
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -44,8 +55,7 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move a file; the destination folder is created first. Atomic on HDFS and local disks."""
     s, fs = _path(spark, src)
     d, _ = _path(spark, dst)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
+    if not fs.mkdirs(d.getParent()) or not fs.rename(s, d):
         raise OSError(f"could not move {src} to {dst}")
 
 
@@ -60,6 +70,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(p).toUri().toString())
 
 
+def glob_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of the files matching a glob pattern, in one listing."""
+    p, fs = _path(spark, pattern)
+    found = fs.globStatus(p)
+    return sorted(str(s.getPath().toString()) for s in found) if found is not None else []
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the data files directly inside ``path`` (hidden and marker files skipped)."""
     p, fs = _path(spark, path)
