@@ -44,12 +44,12 @@ def landing_options(file_format: str) -> dict[str, str]:
     return dict(FORMAT_OPTIONS[file_format])
 
 
-def infer_schema(spark: SparkSession, path: str, file_format: str = "parquet") -> T.StructType | None:
-    """Schema of the files under ``path``, merged over all files; None when there are none.
-
-    Conflicting types between files raise ``SchemaChangeError``.
+def infer_schema(spark: SparkSession, path: str | Sequence[str], file_format: str = "parquet") -> T.StructType | None:
+    """Schema of the files under ``path`` (a folder, or a list of files), merged over all of
+    them; None when there are none. Conflicting types between files raise ``SchemaChangeError``.
     """
-    if not fs.exists(spark, path):
+    paths = [path] if isinstance(path, str) else list(path)
+    if not paths or (isinstance(path, str) and not fs.exists(spark, path)):
         return None
     reader = spark.read.format(file_format).options(**landing_options(file_format)).option(
         "recursiveFileLookup", "true"
@@ -57,7 +57,7 @@ def infer_schema(spark: SparkSession, path: str, file_format: str = "parquet") -
     if file_format in ("json", "csv"):
         reader = reader.option("inferSchema", "true")
     try:
-        schema = reader.load(path).schema
+        schema = reader.load(paths[0] if len(paths) == 1 else paths).schema
     except AnalysisException as e:
         if "UNABLE_TO_INFER_SCHEMA" in str(e) or "Unable to infer schema" in str(e):
             return None
@@ -108,9 +108,10 @@ class SchemaStore:
     location must lie outside the landing folder, or the stream would read it as data.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, incremental_after: int = 10_000):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.incremental_after = incremental_after
 
     def _versions(self) -> list[int]:
         names = fs.complete_children(self.spark, self.location, "version=")
@@ -130,17 +131,48 @@ class SchemaStore:
         fs.write_text(self.spark, f"{folder}/schema.json", schema.json())
         fs.write_text(self.spark, f"{folder}/_SUCCESS", "")
 
+    @property
+    def inspected_path(self) -> str:
+        """Parquet table of the landing files whose schema has been merged already."""
+        return f"{self.location}/inspected"
+
+    def _landing_files(self, landing_path: str) -> DataFrame:
+        # Listing through the binary-file source reads no file content, only paths.
+        return self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+            landing_path
+        ).select("path")
+
     def evolve(self, landing_path: str, file_format: str = "parquet",
                order: Sequence[str] | None = None) -> T.StructType:
-        """Infer the schema of the files now in the landing folder, merge it into the kept one
-        and keep the result. An empty landing zone with no kept schema is an error."""
+        """Merge the schema of the landing files into the kept one and keep the result.
+
+        Up to ``incremental_after`` files the whole folder is inferred again (one distributed
+        footer read). Beyond that the store records which files it has inspected and reads the
+        schema of new files only, so a refresh costs footers of new files rather than of the
+        whole landing zone. An empty landing zone with no kept schema is an error."""
         kept = self.load()
-        seen = infer_schema(self.spark, landing_path, file_format)
+        files = fs.file_count(self.spark, landing_path)
+        incremental = fs.exists(self.spark, f"{self.inspected_path}/_SUCCESS")
+        if files == 0:
+            new, seen = [], None
+        elif not incremental and files <= self.incremental_after:
+            new, seen = [], infer_schema(self.spark, landing_path, file_format)
+        elif not incremental:
+            new = [r["path"] for r in self._landing_files(landing_path).collect()]
+            seen = infer_schema(self.spark, landing_path, file_format) if new else None
+        else:
+            inspected = self.spark.read.parquet(self.inspected_path)
+            new = [r["path"] for r in self._landing_files(landing_path).join(inspected, "path", "left_anti").collect()]
+            seen = infer_schema(self.spark, new, file_format) if new else None
         if kept is None and seen is None:
             raise ValueError(f"no landing files under {landing_path} and no kept schema at {self.location}")
         merged = merge_schema(kept, seen, order)
         if kept is None or merged != kept:
             self.save(merged)
+        if new:
+            self.spark.createDataFrame([(p,) for p in new], "path string").coalesce(1).write.mode(
+                "append"
+            ).parquet(self.inspected_path)
         return merged
 
 

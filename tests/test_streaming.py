@@ -122,6 +122,20 @@ def test_schema_store_merges_new_columns_and_rejects_type_changes(spark, zone):
         store.evolve(f"{zone}/landing")
 
 
+def test_schema_store_reads_only_new_files_beyond_its_threshold(spark, zone):
+    store = SchemaStore(spark, f"{zone}/schema", incremental_after=0)
+    _land(spark, zone, "a.parquet", [(1, "x")], "id bigint, v string")
+    assert store.evolve(f"{zone}/landing").fieldNames() == ["id", "v"]
+    assert spark.read.parquet(store.inspected_path).count() == 1
+    _land(spark, zone, "b.parquet", [(2, "y", 3)], "id bigint, v string, extra int")
+    assert store.evolve(f"{zone}/landing").fieldNames() == ["id", "v", "extra"]
+    assert store.evolve(f"{zone}/landing").fieldNames() == ["id", "v", "extra"]
+    assert spark.read.parquet(store.inspected_path).count() == 2
+    _land(spark, zone, "c.parquet", [(3, 4)], "id bigint, v bigint")
+    with pytest.raises(SchemaChangeError):
+        store.evolve(f"{zone}/landing")
+
+
 def test_empty_landing_zone_without_kept_schema_is_an_error(spark, zone):
     with pytest.raises(ValueError):
         SchemaStore(spark, f"{zone}/schema").evolve(f"{zone}/landing")
