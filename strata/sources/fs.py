@@ -54,6 +54,12 @@ def complete_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return sorted(str(s.getPath().getParent().getName()) for s in found)
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder and its contents. Callers pass only folders they created themselves."""
+    p, fs = _path(spark, path)
+    fs.delete(p, True)
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     p, fs = _path(spark, path)
     fs.mkdirs(p)

@@ -16,7 +16,8 @@ def run_triggered(stream: DataFrame, target: Scd1Table, checkpoint: str, name: s
 
     Progress is kept in ``checkpoint``: the next run reads only files that arrived since. Returns
     the number of micro-batches this run applied (0 when nothing new arrived). A failure inside a
-    batch stops the run with an error; the next run replays that batch.
+    batch stops the run with an error; the next run replays that batch. Once the run has ended,
+    the snapshots it wrote before its last one are removed.
     """
     if not fs.exists(target.spark, f"{checkpoint}/commits") and target.versions():
         raise RuntimeError(
@@ -31,7 +32,12 @@ def run_triggered(stream: DataFrame, target: Scd1Table, checkpoint: str, name: s
         writer = writer.queryName(name)
     query = writer.start()
     query.awaitTermination()
-    return len(set(target.versions()) - before)
+    written = sorted(set(target.versions()) - before)
+    # Every batch of this run is committed now, so the snapshots this run wrote before its last
+    # one are no longer read by anything; snapshots of earlier runs are left alone.
+    for batch_id in written[:-1]:
+        fs.delete(target.spark, target.version_path(batch_id))
+    return len(written)
 
 
 def run_triggered_append(stream: DataFrame, path: str, checkpoint: str, name: str | None = None) -> None:

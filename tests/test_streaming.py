@@ -102,6 +102,17 @@ def test_stop_between_write_and_progress_loses_nothing(spark, zone):
         run_triggered(_raw(spark, zone), target, f"{zone}/fresh-checkpoint")
 
 
+def test_a_run_keeps_only_its_last_snapshot(spark, zone):
+    for i, name in enumerate(["a.parquet", "b.parquet", "c.parquet"]):
+        _land(spark, zone, name, _rows((1, i, i, name), (i + 2, 0, 9, "x")))
+    target = _target(spark, zone)
+    stream = with_lineage(read_landing_stream(spark, f"{zone}/landing", spark.createDataFrame([], SCHEMA).schema,
+                                              max_files_per_trigger=1))
+    assert run_triggered(stream, target, f"{zone}/checkpoint") == 3
+    assert target.versions() == [2]
+    assert _state(target.read()) == sorted([(1, "c.parquet"), (2, "x"), (3, "x"), (4, "x")], key=repr)
+
+
 def test_append_sink_is_exactly_once(spark, zone):
     _land(spark, zone, "a.parquet", _rows((1, 0, 1, "a"), (1, 0, 1, "a")))
     sink, checkpoint = f"{zone}/sink", f"{zone}/sink-checkpoint"
