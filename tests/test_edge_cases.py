@@ -181,3 +181,22 @@ def test_pipeline_list_rules(spark):
     with pytest.raises(ValueError):
         events_of_pipelines(df, [])
     assert events_of_pipelines(df, ["a", "a", "b"]).count() == 3
+
+
+def test_files_go_to_the_first_completed_run_at_or_after_arrival(spark):
+    from strata.operators.refreshes import assign_files_to_runs
+
+    def t(day, hour):
+        return dt.datetime(2024, 3, day, hour, tzinfo=dt.timezone.utc)
+
+    runs = spark.createDataFrame([
+        (1, "p", t(1, 6), "COMPLETED"), (2, "p", t(2, 6), "FAILED"), (3, "p", t(5, 6), "COMPLETED"),
+        (4, "p", t(5, 12), "RUNNING"), (5, "q", t(1, 0), "COMPLETED"),
+    ], "run_id bigint, pipeline_id string, started_at timestamp, state string")
+    pipelines = spark.createDataFrame([("a", "p"), ("b", "q")], "table_name string, pipeline_id string")
+    files = spark.createDataFrame([
+        (10, "a", t(1, 1)), (11, "a", t(1, 6)), (12, "a", t(1, 7)), (13, "a", t(3, 0)),
+        (14, "a", t(5, 7)), (15, "b", t(2, 0)), (16, "c", t(1, 0)),
+    ], "file_id bigint, table_name string, arrived_at timestamp")
+    got = {r["file_id"]: r["run_id"] for r in assign_files_to_runs(files, runs, pipelines).collect()}
+    assert got == {10: 1, 11: 1, 12: 3, 13: 3, 14: None, 15: None, 16: None}
