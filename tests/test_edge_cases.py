@@ -200,3 +200,25 @@ def test_files_go_to_the_first_completed_run_at_or_after_arrival(spark):
     ], "file_id bigint, table_name string, arrived_at timestamp")
     got = {r["file_id"]: r["run_id"] for r in assign_files_to_runs(files, runs, pipelines).collect()}
     assert got == {10: 1, 11: 1, 12: 3, 13: 3, 14: None, 15: None, 16: None}
+
+
+def test_late_versions_match_a_brute_force_scan(spark):
+    from strata.operators.changes import late_versions
+
+    schema = "k bigint, seq bigint, tie bigint, arrived bigint"
+    rows = [
+        (1, 5, 1, 10), (1, 3, 2, 20), (1, 3, 2, 20), (1, None, 3, 30), (1, 9, 4, 30),
+        (None, 1, 5, 10), (None, 0, 6, 11), (2, 1, 7, 10), (2, 2, 8, 10), (2, 1, 9, 12),
+    ]
+
+    def rank(r):
+        return (r[1] is not None, r[1] if r[1] is not None else 0, r[2])
+
+    expected = []
+    for r in rows:
+        earlier = [e for e in rows if e[0] == r[0] and e[3] < r[3]]
+        if earlier and max(rank(e) for e in earlier) > rank(r):
+            expected.append((*r, max(earlier, key=rank)[2]))
+    got = [(r["k"], r["seq"], r["tie"], r["arrived"], r["newer"]["tie"])
+           for r in late_versions(spark.createDataFrame(rows, schema), ["k"], "seq", ["tie"], "arrived").collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
