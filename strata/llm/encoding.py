@@ -2,7 +2,7 @@
 
 The distinct words of a group of texts are sorted, which lays them out as a trie in depth-first
 order: each word shares a prefix with the one before it. The best segmentations of that prefix are
-kept, and only the characters after it are worked out.
+kept, and only the characters after it are worked out. Words met before are remembered.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from strata.llm.pieces import EMPTY, UNKNOWN, Pieces, Prefix, pieces_of
 
 #: Characters of text whose words are encoded together.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 2_000_000
+#: Words whose ids a Python worker remembers before it starts anew.
+REMEMBERED_WORDS = 400_000
 
 
 def _ids(pieces: Pieces, word: str, prefixes: list[Prefix]) -> tuple[int, ...]:
@@ -67,20 +69,25 @@ def _groups(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
         yield group
 
 
-def encode_texts(model: bytes, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-    pieces = pieces_of(model)
-    for group in _groups(texts):
-        split = [pieces.words(t) for t in group]
-        encoded = encode_words(pieces, chain.from_iterable(split))
-        for words in split:
-            yield np.fromiter(chain.from_iterable(map(encoded.__getitem__, words)), np.int32)
+class TextEncoder:
+    def __init__(self, model: bytes):
+        self.pieces = pieces_of(model)
+        self._known: dict[str, tuple[int, ...]] = {}
 
+    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        for group in _groups(texts):
+            split = [self.pieces.words(t) for t in group]
+            if len(self._known) > REMEMBERED_WORDS:
+                self._known = {}
+            new = set(chain.from_iterable(split)).difference(self._known)
+            self._known.update(encode_words(self.pieces, new))
+            for words in split:
+                yield np.fromiter(chain.from_iterable(map(self._known.__getitem__, words)), np.int32)
 
-def decode_ids(model: bytes, ids: Iterable[int]) -> str:
-    """The text of some piece ids; bytes that are not UTF-8 become replacement characters."""
-    pieces = pieces_of(model)
-    text = b"".join(map(pieces.surface.__getitem__, ids)).decode("utf-8", "replace")
-    return text[1:] if pieces.drops_first_space and text.startswith(" ") else text
+
+@lru_cache(maxsize=2)
+def encoder_of(model: bytes) -> TextEncoder:
+    return TextEncoder(model)
 
 
 def encoded(text: Column, model: bytes) -> Column:
@@ -88,22 +95,21 @@ def encoded(text: Column, model: bytes) -> Column:
 
     @F.pandas_udf("array<int>")
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = encoder_of(model)
         for batch in texts:
-            yield pd.Series(list(encode_texts(model, batch)), dtype=object)
+            yield pd.Series(list(encoder.encode(batch)), dtype=object)
 
     return ids(text)
 
 
 def decoded(ids: Column, model: bytes) -> Column:
     """The text that piece ids stand for: the encoded text after the model's normalization, with
-    its space mark read as a space. NULL gives NULL."""
-
-    @F.pandas_udf("string")
-    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([None if x is None else decode_ids(model, x) for x in batch], dtype=object)
-
-    return texts(ids)
+    its space mark read as a space. Bytes that are not UTF-8 become replacement characters, and NULL
+    gives NULL. The bytes of all pieces are a constant of the expression, written in hexadecimal."""
+    pieces = pieces_of(model)
+    surfaces = F.split(F.lit(" ".join(surface.hex() for surface in pieces.surface)), " ")
+    text = F.make_valid_utf8(F.unhex(F.array_join(F.transform(ids, lambda i: F.get(surfaces, i)), "")).cast("string"))
+    return F.regexp_replace(text, "^ ", "") if pieces.drops_first_space else text
 
 
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
