@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from strata.llm.rows import SPACE_RUN, SPACES, packed, stored, unpacked
 
 #: Words of an output shard.
-SHARD_WORDS = 20_000_000
+SHARD_WORDS = 2_000_000
 
 
 def n_words(text: Column) -> Column:
