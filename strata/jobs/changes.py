@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.jobs.tables import file_names, read_table
 from strata.operators.changes import late_versions, latest_per_key
 from strata.operators.landing import drop_landing_columns
+from strata.plans.spec import TableSpec, specs_from_table
 
 PAIRS_KEY = ("first_id", "second_id")
 PAIRS_SEQUENCE = "modifiedon"
@@ -95,3 +99,93 @@ ORDERS_LATEST_SQL = """
 SELECT * FROM orders
 QUALIFY row_number() OVER (PARTITION BY o_custkey ORDER BY o_orderdate DESC NULLS LAST, o_orderkey DESC) = 1
 """
+
+
+def _ranked_columns(spec: TableSpec, *more: str) -> list[str]:
+    return list(dict.fromkeys([*spec.keys, spec.sequence, *(spec.tie_break or ()), *more]))
+
+
+def late_change_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file, how many of its rows the upsert ignores because a higher-ranked version of
+    their key arrived in an earlier file."""
+    files = read_table(spark, tables_dir, "landing_files").select("file_id", "table_name", "arrived_at")
+
+    def of_table(spec: TableSpec) -> DataFrame:
+        own = files.where(F.col("table_name") == spec.name)
+        rows = read_table(spark, tables_dir, spec.landing_table).select(*_ranked_columns(spec, "file_id"))
+        late = late_versions(rows.join(own, "file_id"), spec.keys, spec.sequence, spec.tie_break, "arrived_at")
+        totals = rows.groupBy("file_id").agg(F.count("*").alias("total_rows"))
+        return own.join(totals, "file_id", "left").join(
+            late.groupBy("file_id").agg(F.count("*").alias("late_rows")), "file_id", "left"
+        )
+
+    tables = map(of_table, specs_from_table(read_table(spark, tables_dir, "table_specs")))
+    counts = reduce(DataFrame.unionByName, tables).fillna(0, ["total_rows", "late_rows"])
+    return counts.withColumn("late_share", F.try_divide("late_rows", "total_rows"))
+
+
+LATE_CHANGE_SHARE_SQL = """
+WITH r AS (
+  SELECT 'pairs' AS table_name, [first_id::VARCHAR, second_id] AS k, file_id, change_seq, modifiedon FROM landing_pairs
+  UNION ALL SELECT 'accounts', [id::VARCHAR], file_id, change_seq, modifiedon FROM landing_accounts
+), v AS (
+  SELECT r.*, f.arrived_at, [coalesce(epoch_us(modifiedon), -1), change_seq, file_id] AS rk
+  FROM r JOIN landing_files f USING (file_id, table_name)
+), best AS (
+  SELECT table_name, k, arrived_at, max(rk) AS rk FROM v GROUP BY ALL
+), earlier AS (
+  SELECT table_name, k, arrived_at,
+         max(rk) OVER (PARTITION BY table_name, k ORDER BY arrived_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS rk
+  FROM best
+), n AS (
+  SELECT v.file_id, count(*) AS total_rows, count(*) FILTER (e.rk > v.rk) AS late_rows
+  FROM v JOIN earlier e ON e.table_name = v.table_name AND e.k IS NOT DISTINCT FROM v.k AND e.arrived_at = v.arrived_at
+  GROUP BY v.file_id
+)
+SELECT f.file_id, f.table_name, f.arrived_at, coalesce(total_rows, 0), coalesce(late_rows, 0),
+       late_rows / nullif(total_rows, 0)
+FROM landing_files f LEFT JOIN n USING (file_id)
+"""
+
+
+def current_state_age(spark: SparkSession, tables_dir: str,
+                      run_time: datetime = datetime(2024, 7, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """How old the current rows of each table are at ``run_time``: rows per whole day of age, and the
+    share of rows with a sequence value that are no older."""
+    day = 86_400_000_000
+    age = F.unix_micros(F.lit(run_time)) - F.unix_micros("changed_at")
+
+    def of_table(spec: TableSpec) -> DataFrame:
+        rows = read_table(spark, tables_dir, spec.landing_table).select(*_ranked_columns(spec))
+        current = latest_per_key(rows, spec.keys, spec.sequence, spec.tie_break)
+        return current.select(F.lit(spec.name).alias("table_name"), F.col(spec.sequence).alias("changed_at"))
+
+    tables = map(of_table, specs_from_table(read_table(spark, tables_dir, "table_specs")))
+    ages = reduce(DataFrame.unionByName, tables).select(
+        "table_name", ((age - F.pmod(age, F.lit(day))) / day).cast("long").alias("age_days")
+    ).groupBy("table_name", "age_days").agg(F.count("*").alias("current_rows"))
+    table = Window.partitionBy("table_name")
+    dated = F.when(F.col("age_days").isNotNull(), F.col("current_rows"))
+    share = F.sum(dated).over(table.orderBy("age_days")) / F.sum(dated).over(table)
+    return ages.withColumn("share_up_to", F.when(F.col("age_days").isNotNull(), share))
+
+
+CURRENT_STATE_AGE_SQL = """
+WITH cur AS (
+  (SELECT 'pairs' AS table_name, modifiedon FROM landing_pairs
+   QUALIFY row_number() OVER (PARTITION BY first_id, second_id
+                              ORDER BY modifiedon DESC NULLS LAST, change_seq DESC, file_id DESC) = 1)
+  UNION ALL
+  (SELECT 'accounts', modifiedon FROM landing_accounts
+   QUALIFY row_number() OVER (PARTITION BY id ORDER BY modifiedon DESC NULLS LAST, change_seq DESC, file_id DESC) = 1)
+), a AS (
+  SELECT table_name, floor((epoch_us(TIMESTAMP '2024-07-01') - epoch_us(modifiedon)) / 86400000000.0)::BIGINT AS age_days,
+         count(*) AS n
+  FROM cur GROUP BY ALL
+)
+SELECT table_name, age_days, n,
+       CASE WHEN age_days IS NOT NULL THEN
+         (SELECT sum(b.n) FROM a b WHERE b.table_name = a.table_name AND b.age_days <= a.age_days)
+         / (SELECT sum(b.n) FROM a b WHERE b.table_name = a.table_name AND b.age_days IS NOT NULL) END
+FROM a
+"""

@@ -166,3 +166,20 @@ SELECT dataset, expectation, previous_date, previous_status, execution_date, sta
   FROM daily WINDOW w AS (PARTITION BY dataset, expectation ORDER BY execution_date)
 ) WHERE previous_status IS NOT NULL AND previous_status <> status
 """
+
+
+def key_check_trend(spark: SparkSession, tables_dir: str, pipelines: Sequence[str] = MONITORED_PIPELINES,
+                    days: int = 7) -> DataFrame:
+    """Per dataset and check, the failing share over the last ``days`` calendar days, for every day
+    with results: shows keys that degrade slowly."""
+    group = ["dataset", F.col("name").alias("expectation"), "execution_date"]
+    daily = _check_items(spark, tables_dir, pipelines).groupBy(*group).agg(
+        F.sum("passed_records").alias("passed"), F.sum("failed_records").alias("failed")
+    )
+    recent = Window.partitionBy("dataset", "expectation").orderBy(F.unix_date("execution_date")).rangeBetween(1 - days, 0)
+    sums = daily.select(
+        "dataset", "expectation", "execution_date",
+        F.sum("passed").over(recent).alias("passing_records"), F.sum("failed").over(recent).alias("failing_records"),
+    )
+    total = F.col("passing_records") + F.col("failing_records")
+    return sums.withColumn("failing_share", F.try_divide("failing_records", total))

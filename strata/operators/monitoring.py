@@ -39,10 +39,13 @@ def explode_expectations(events: DataFrame, keep: Sequence[str] = ()) -> DataFra
     in ``keep`` are carried along after ``event_id``.
     """
     keep = list(keep)
+    # The parser stops at the end of the first document. Text after it breaks at least one of these.
+    listed, named = F.concat(F.lit("["), "details", F.lit("]")), F.concat(F.lit('{"d":'), "details", F.lit("}"))
+    is_complete = F.try_parse_json(listed).isNotNull() & F.try_parse_json(named).isNotNull()
     parsed = events.select(
         "event_id", *keep,
         utc_date("timestamp").alias("execution_date"),
-        F.try_variant_get(F.try_parse_json("details"), EXPECTATIONS_PATH, EXPECTATIONS_TYPE).alias("items"),
+        F.try_variant_get(F.try_parse_json(F.when(is_complete, F.col("details"))), EXPECTATIONS_PATH, EXPECTATIONS_TYPE).alias("items"),
     )
     return parsed.select(
         "event_id", *keep, F.posexplode("items").alias("position", "item"), "execution_date"

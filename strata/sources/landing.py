@@ -16,13 +16,17 @@ from strata.sources import fs
 # Timestamps keep microseconds and an explicit offset in the text formats.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# Options per file format that make a write followed by a read give back the same rows.
+# Formats whose files carry no column types.
+TEXT_FORMATS = ("json", "csv")
+
+# Options per file format that make a write followed by a read give back the same rows. A text value
+# that does not fit its column's type stops the read instead of becoming NULL.
 FORMAT_OPTIONS: dict[str, dict[str, str]] = {
     "parquet": {},
     "orc": {},
-    "json": {"timestampFormat": TIMESTAMP_FORMAT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "json": {"mode": "FAILFAST", "timestampFormat": TIMESTAMP_FORMAT, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
              "dateFormat": "yyyy-MM-dd", "ignoreNullFields": "false"},
-    "csv": {"header": "true", "timestampFormat": TIMESTAMP_FORMAT,
+    "csv": {"mode": "FAILFAST", "header": "true", "timestampFormat": TIMESTAMP_FORMAT,
             "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "dateFormat": "yyyy-MM-dd",
             "multiLine": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false"},
@@ -71,30 +75,36 @@ def infer_schema(spark: SparkSession, path: str | Sequence[str], file_format: st
     return schema if schema.fields else None
 
 
+def _merged_type(name: str, old: T.DataType, new: T.DataType) -> T.DataType:
+    """``old``, widened by fields that are new inside a struct; any other difference is an error."""
+    if isinstance(old, T.StructType) and isinstance(new, T.StructType):
+        return merge_schema(old, new)
+    if old != new:
+        raise SchemaChangeError(f"column {name!r} changed type from {old.simpleString()} to {new.simpleString()}")
+    return old
+
+
 def merge_schema(kept: T.StructType | None, seen: T.StructType | None,
-                 order: Sequence[str] | None = None) -> T.StructType:
+                 order: Sequence[str] | None = None, typed: bool = True) -> T.StructType:
     """The kept schema widened by newly seen columns.
 
     New columns are added after the kept ones; a column whose type changed raises
-    ``SchemaChangeError`` (it is never cast). ``order`` optionally lists column names in the
+    ``SchemaChangeError`` (it is never cast). With ``typed=False`` the seen types are only guesses
+    from text, and known columns keep theirs. ``order`` optionally lists column names in the
     order the result should follow; unlisted columns keep their place after the listed ones.
     """
     if kept is None and seen is None:
         raise ValueError("no landing files and no kept schema: nothing to read")
     fields = {f.name: f for f in (kept.fields if kept else [])}
-    names = [f.name for f in (kept.fields if kept else [])]
     for f in (seen.fields if seen else []):
-        if f.name in fields:
-            old = fields[f.name]
-            if old.dataType != f.dataType:
-                raise SchemaChangeError(
-                    f"column {f.name!r} changed type from {old.dataType.simpleString()} "
-                    f"to {f.dataType.simpleString()}"
-                )
-            fields[f.name] = T.StructField(f.name, f.dataType, old.nullable or f.nullable, old.metadata)
-        else:
+        old = fields.get(f.name)
+        if old is None:
             fields[f.name] = f
-            names.append(f.name)
+        elif typed:
+            fields[f.name] = T.StructField(
+                f.name, _merged_type(f.name, old.dataType, f.dataType), old.nullable or f.nullable, old.metadata
+            )
+    names = list(fields)
     if order:
         rank = {n: i for i, n in enumerate(order)}
         names = sorted(names, key=lambda n: (rank.get(n, len(rank)), names.index(n)))
@@ -104,75 +114,56 @@ def merge_schema(kept: T.StructType | None, seen: T.StructType | None,
 class SchemaStore:
     """The landing schema of one table, kept between runs at ``location``.
 
-    Each change is a new numbered version, so a reader never sees a half-written schema. The
-    location must lie outside the landing folder, or the stream would read it as data.
+    Each batch of new files gives a numbered version: the schema after it, and the list of these
+    files. A version counts once it is complete, so a reader never sees a half-written schema and a
+    file with a changed type stays new. The location must lie outside the landing folder, or the
+    stream would read it as data.
     """
 
-    def __init__(self, spark: SparkSession, location: str, incremental_after: int = 10_000):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self.incremental_after = incremental_after
 
     def _versions(self) -> list[int]:
         names = fs.complete_children(self.spark, self.location, "version=")
         return sorted(int(name.split("=", 1)[1]) for name in names)
 
+    def _version_path(self, version: int) -> str:
+        return f"{self.location}/version={version:06d}"
+
     def load(self) -> T.StructType | None:
         versions = self._versions()
         if not versions:
             return None
-        text = fs.read_text(self.spark, f"{self.location}/version={versions[-1]:06d}/schema.json")
-        return T.StructType.fromJson(json.loads(text))
+        return T.StructType.fromJson(json.loads(fs.read_text(self.spark, f"{self._version_path(versions[-1])}/schema.json")))
 
-    def save(self, schema: T.StructType) -> None:
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 0
-        folder = f"{self.location}/version={nxt:06d}"
-        fs.write_text(self.spark, f"{folder}/schema.json", schema.json())
-        fs.write_text(self.spark, f"{folder}/_SUCCESS", "")
-
-    @property
-    def inspected_path(self) -> str:
-        """Parquet table of the landing files whose schema has been merged already."""
-        return f"{self.location}/inspected"
-
-    def _landing_files(self, landing_path: str) -> DataFrame:
+    def _new_files(self, landing_path: str, versions: Sequence[int]) -> DataFrame:
         # Listing through the binary-file source reads no file content, only paths.
-        return self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
-            landing_path
-        ).select("path")
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_path).select("path")
+        if not versions:
+            return files
+        inspected = self.spark.read.schema("path string").parquet(*[f"{self._version_path(v)}/files" for v in versions])
+        return files.join(inspected, "path", "left_anti")
 
     def evolve(self, landing_path: str, file_format: str = "parquet",
                order: Sequence[str] | None = None) -> T.StructType:
-        """Merge the schema of the landing files into the kept one and keep the result.
-
-        Up to ``incremental_after`` files the whole folder is inferred again (one distributed
-        footer read). Beyond that the store records which files it has inspected and reads the
-        schema of new files only, so a refresh costs footers of new files rather than of the
-        whole landing zone. An empty landing zone with no kept schema is an error."""
-        kept = self.load()
-        files = fs.file_count(self.spark, landing_path)
-        incremental = fs.exists(self.spark, f"{self.inspected_path}/_SUCCESS")
-        if files == 0:
-            new, seen = [], None
-        elif not incremental and files <= self.incremental_after:
-            new, seen = [], infer_schema(self.spark, landing_path, file_format)
-        elif not incremental:
-            new = [r["path"] for r in self._landing_files(landing_path).collect()]
-            seen = infer_schema(self.spark, landing_path, file_format) if new else None
-        else:
-            inspected = self.spark.read.parquet(self.inspected_path)
-            new = [r["path"] for r in self._landing_files(landing_path).join(inspected, "path", "left_anti").collect()]
-            seen = infer_schema(self.spark, new, file_format) if new else None
+        """Merge the schema of files that arrived since the last call into the kept one, and keep the
+        result. Files seen before are not read again. An empty landing zone with no kept schema is
+        an error."""
+        versions, kept = self._versions(), self.load()
+        seen = None
+        if fs.exists(self.spark, landing_path):
+            version = self._version_path(versions[-1] + 1 if versions else 0)
+            self._new_files(landing_path, versions).write.mode("overwrite").parquet(f"{version}/files")
+            # The reader takes its files as a list; it is as long as what arrived since the last call.
+            new = [r["path"] for r in self.spark.read.schema("path string").parquet(f"{version}/files").collect()]
+            seen = infer_schema(self.spark, new, file_format)
         if kept is None and seen is None:
             raise ValueError(f"no landing files under {landing_path} and no kept schema at {self.location}")
-        merged = merge_schema(kept, seen, order)
-        if kept is None or merged != kept:
-            self.save(merged)
-        if new:
-            self.spark.createDataFrame([(p,) for p in new], "path string").coalesce(1).write.mode(
-                "append"
-            ).parquet(self.inspected_path)
+        merged = merge_schema(kept, seen, order, typed=file_format not in TEXT_FORMATS)
+        if seen is not None:
+            fs.write_text(self.spark, f"{version}/schema.json", merged.json())
+            fs.write_text(self.spark, f"{version}/_SUCCESS", "")
         return merged
 
 
@@ -193,11 +184,14 @@ def read_landing_stream(spark: SparkSession, path: str, schema: T.StructType, fi
 
 def read_landing_batch(spark: SparkSession, path: str, file_format: str = "parquet",
                        schema: T.StructType | None = None, merge: bool = True,
-                       order: Sequence[str] | None = None) -> DataFrame:
+                       order: Sequence[str] | None = None, expected: T.StructType | None = None) -> DataFrame:
     """All files under ``path`` at once; with ``merge`` the schemas of all files are combined
-    (older files read NULL in newer columns) and a changed type raises ``SchemaChangeError``."""
-    if schema is None:
-        schema = merge_schema(None, infer_schema(spark, path, file_format), order) if merge else None
+    (older files read NULL in newer columns) and a changed type raises ``SchemaChangeError``.
+
+    Columns also in ``expected`` must have the type they have there. Without it, decimals of
+    different precision are read with the widest one."""
+    if schema is None and merge:
+        schema = merge_schema(expected, infer_schema(spark, path, file_format), order, typed=file_format not in TEXT_FORMATS)
     reader = spark.read.format(file_format).options(**landing_options(file_format)).option(
         "recursiveFileLookup", "true"
     )

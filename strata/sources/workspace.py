@@ -1,11 +1,12 @@
 """Where jobs keep the tables, checkpoints and logs they write.
 
-On a cluster that is the shared folder named by ``spark.checkpoint.dir``. Only when the session
-has none (a local session) is a temporary folder taken and set as the checkpoint folder.
+That is the shared folder named by ``spark.checkpoint.dir``. A local session without one gets a
+temporary folder; on a cluster, where machines don't share such a folder, that is an error.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -13,13 +14,15 @@ from pyspark.sql import SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh temporary folder when unset."""
+    """The session's checkpoint folder; a local session without one gets a fresh temporary folder."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 

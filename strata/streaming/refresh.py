@@ -16,28 +16,29 @@ def run_triggered(stream: DataFrame, target: Scd1Table, checkpoint: str, name: s
 
     Progress is kept in ``checkpoint``: the next run reads only files that arrived since. Returns
     the number of micro-batches this run applied (0 when nothing new arrived). A failure inside a
-    batch stops the run with an error; the next run replays that batch. Once the run has ended,
-    the snapshots it wrote before its last one are removed.
+    batch stops the run with an error and leaves the target as it was; the next run replays that
+    batch and publishes it with all others that were written.
     """
-    if not fs.exists(target.spark, f"{checkpoint}/commits") and target.versions():
+    if not fs.exists(target.spark, f"{checkpoint}/commits") and (target.versions() or target.batches()):
         raise RuntimeError(
-            f"{target.path} holds snapshots but its stream checkpoint {checkpoint} is missing; "
+            f"{target.path} holds data but its stream checkpoint {checkpoint} is missing; "
             "a fresh checkpoint would restart batch ids and apply old files again"
         )
-    before = set(target.versions())
-    writer = stream.writeStream.foreachBatch(target.batch_writer(after_write)).option(
+    applied: list[int] = []
+
+    def written(batch_id: int) -> None:
+        if after_write is not None:
+            after_write(batch_id)
+        applied.append(batch_id)
+
+    writer = stream.writeStream.foreachBatch(target.batch_writer(written)).option(
         "checkpointLocation", checkpoint
     ).trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
-    query = writer.start()
-    query.awaitTermination()
-    written = sorted(set(target.versions()) - before)
-    # Every batch of this run is committed now, so the snapshots this run wrote before its last
-    # one are no longer read by anything; snapshots of earlier runs are left alone.
-    for batch_id in written[:-1]:
-        fs.delete(target.spark, target.version_path(batch_id))
-    return len(written)
+    writer.start().awaitTermination()
+    target.publish()
+    return len(applied)
 
 
 def run_triggered_append(stream: DataFrame, path: str, checkpoint: str, name: str | None = None) -> None:

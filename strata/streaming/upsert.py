@@ -1,20 +1,24 @@
 """Type 1 slowly changing dimension kept by a stream: the latest row per key, no history.
 
-Parquet has no ``MERGE``, and a folder cannot be overwritten while it is being read. The target is
-therefore a series of complete snapshots, one folder per micro-batch id::
+Each micro-batch writes only its winners, one row per key, to a folder named for its id::
 
-    <path>/versions/batch=000000000007/   (with _SUCCESS once complete)
+    <path>/changes/batch=000000000007/
 
-Batch ``n`` reads the newest complete snapshot with an id below ``n``, merges its rows and writes
-snapshot ``n``. Replaying batch ``n`` after a failure reads the same snapshot and writes the same
-result, so a stop at any point, even between writing a snapshot and recording stream progress,
-loses nothing and applies nothing twice. The stream checkpoint and the snapshots belong together:
-a fresh checkpoint would restart the batch ids, so it is refused while snapshots exist.
+When a run has ended without error, the winners of all its batches are merged into the target at
+once and written as a new complete snapshot, which readers see from then on::
+
+    <path>/versions/batch=000000000007/   (holds everything up to batch 7; _SUCCESS once complete)
+
+A failed run publishes nothing. Its batches stay, the next run replays the one that was not
+committed, and publishes them with its own. Replaying a batch writes the same winners again, so a stop
+at any point loses nothing and applies nothing twice. The stream checkpoint and the folders belong
+together: a fresh checkpoint would restart the batch ids, so it is refused while any exist.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +65,7 @@ def merge_winners(current: DataFrame | None, best: DataFrame, keys: Sequence[str
 
 
 class Scd1Table:
-    """A type 1 target stored as snapshot folders under ``path``."""
+    """A type 1 target stored under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], sequence: str,
                  tie_break: Sequence[str] | None = None):
@@ -70,46 +74,68 @@ class Scd1Table:
         self.keys = require_keys(keys)
         self.sequence = sequence
         self.tie_break = list(tie_break) if tie_break is not None else None
-
-    @property
-    def versions_path(self) -> str:
-        return f"{self.path}/versions"
+        self._made: set[str] = set()
 
     def version_path(self, batch_id: int) -> str:
-        return f"{self.versions_path}/{_PREFIX}{batch_id:012d}"
+        return f"{self.path}/versions/{_PREFIX}{batch_id:012d}"
+
+    def changes_path(self, batch_id: int) -> str:
+        return f"{self.path}/changes/{_PREFIX}{batch_id:012d}"
+
+    def _complete(self, kind: str) -> list[int]:
+        names = fs.complete_children(self.spark, f"{self.path}/{kind}", _PREFIX)
+        return sorted(int(name[len(_PREFIX):]) for name in names)
 
     def versions(self) -> list[int]:
         """Ids of the complete snapshots, oldest first."""
-        names = fs.complete_children(self.spark, self.versions_path, _PREFIX)
-        return sorted(int(name[len(_PREFIX):]) for name in names)
+        return self._complete("versions")
 
-    def latest_version(self, before: int | None = None) -> int | None:
-        ids = [v for v in self.versions() if before is None or v < before]
-        return ids[-1] if ids else None
+    def batches(self) -> list[int]:
+        """Ids of the batches whose winners are written, oldest first."""
+        return self._complete("changes")
 
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest complete snapshot (below ``before`` when given), or None before the first."""
-        v = self.latest_version(before)
-        return None if v is None else self.spark.read.parquet(self.version_path(v))
+    def read(self) -> DataFrame | None:
+        """The newest complete snapshot, or None before the first."""
+        versions = self.versions()
+        return self.spark.read.parquet(self.version_path(versions[-1])) if versions else None
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge one batch of changes and write snapshot ``batch_id``."""
+    def stage(self, changes: DataFrame, batch_id: int) -> None:
+        """Write the winners of one batch of changes; readers don't see them yet."""
         tie = resolve_tie_break(changes, self.keys, self.sequence, self.tie_break)
-        # The batch's winners feed three parts of the merge; computing them once keeps the
-        # batch from being read and ranked three times.
-        best = latest_per_key(changes, self.keys, self.sequence, tie).persist(StorageLevel.MEMORY_AND_DISK)
+        best = latest_per_key(changes, self.keys, self.sequence, tie)
+        best.write.mode("overwrite").parquet(self.changes_path(batch_id))
+        self._made.add(self.changes_path(batch_id))
+
+    def publish(self) -> None:
+        """Merge the winners of all batches since the newest snapshot into a new one.
+
+        Afterwards the snapshots and batches it replaces are removed, as far as this object wrote
+        them."""
+        versions = self.versions()
+        batches = [b for b in self.batches() if not versions or b > versions[-1]]
+        if not batches:
+            return
+        # On a full tie the earlier batch wins, as if each had been merged on its own.
+        staged = [self.spark.read.parquet(self.changes_path(b)).withColumn(_HELD, F.lit(-b)) for b in batches]
+        changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), staged)
+        tie = resolve_tie_break(changes.drop(_HELD), self.keys, self.sequence, self.tie_break)
+        best = latest_per_key(changes, self.keys, self.sequence, [*tie, _HELD]).drop(_HELD)
+        best = best.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            merged = merge_winners(self.read(before=batch_id), best, self.keys, self.sequence, tie)
-            merged.write.mode("overwrite").parquet(self.version_path(batch_id))
+            merged = merge_winners(self.read(), best, self.keys, self.sequence, tie)
+            merged.write.mode("overwrite").parquet(self.version_path(batches[-1]))
         finally:
             best.unpersist()
+        for path in self._made:
+            fs.delete(self.spark, path)
+        self._made = {self.version_path(batches[-1])}
 
     def batch_writer(self, after_write: Callable[[int], None] | None = None
                      ) -> Callable[[DataFrame, int], None]:
-        """A ``foreachBatch`` function that applies each micro-batch; ``after_write`` runs after the
-        snapshot is complete and before the stream records the batch as done."""
+        """A ``foreachBatch`` function that stages each micro-batch; ``after_write`` runs after its
+        winners are written and before the stream records the batch as done."""
         def write(batch: DataFrame, batch_id: int) -> None:
-            self.apply(batch, batch_id)
+            self.stage(batch, batch_id)
             if after_write is not None:
                 after_write(batch_id)
         return write

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from strata.functions.labels import utc_date
 from strata.functions.lineage import lineage_name
+from strata.jobs.monitor import key_check_trend
 from strata.operators.changes import latest_per_key
 from strata.operators.expectations import check_counts, key_check_counts, key_checks
 from strata.operators.keys import annotate_key_count, duplicate_keys, key_profile
 from strata.operators.landing import drop_landing_columns
-from strata.operators.monitoring import quality_report
+from strata.operators.monitoring import explode_expectations, quality_report
 from strata.sources.event_log import EVENT_SCHEMA, events_of_pipelines
 from strata.streaming.upsert import merge_latest
 
@@ -222,3 +223,25 @@ def test_late_versions_match_a_brute_force_scan(spark):
     got = [(r["k"], r["seq"], r["tie"], r["arrived"], r["newer"]["tie"])
            for r in late_versions(spark.createDataFrame(rows, schema), ["k"], "seq", ["tie"], "arrived").collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_details_must_be_one_complete_document(spark):
+    """Check results made up for the test, most of them deliberately broken."""
+    good = '{"flow_progress":{"data_quality":{"expectations":[{"name":"n","dataset":"d","passed_records":1,"failed_records":0}]}}}'
+    texts = [good, f" {good}\n", good + " xyz", good + good, good + "}", good + "]", good + "," + good, good[:-1], "", None]
+    events = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "event_id string, details string")
+    items = explode_expectations(events.withColumn("timestamp", F.current_timestamp()))
+    assert sorted(r["event_id"] for r in items.collect()) == ["0", "1"]
+
+
+def test_failing_share_over_seven_days(spark, tmp_path):
+    """Check results made up for the test."""
+    rows = []
+    for day, passed, failed in [(1, 9, 1), (3, 10, 0), (8, "null", 5), (20, "null", 3)]:
+        item = f'{{"name":"n","dataset":"d","passed_records":{passed},"failed_records":{failed}}}'
+        details = f'{{"flow_progress":{{"data_quality":{{"expectations":[{item}]}}}}}}'
+        rows.append((f"e{day}", "ingest_pairs", f"2024-05-{day:02d} 12:00:00", "flow_progress", details))
+    events = spark.createDataFrame(rows, "event_id string, pipeline_id string, timestamp string, event_type string, details string")
+    events.withColumn("timestamp", F.to_timestamp("timestamp")).write.parquet(f"{tmp_path}/pipeline_events.parquet")
+    found = {r["execution_date"].day: tuple(r)[3:] for r in key_check_trend(spark, str(tmp_path)).collect()}
+    assert found == {1: (9, 1, 0.1), 3: (19, 1, 0.05), 8: (10, 5, 5 / 15), 20: (None, 3, None)}

@@ -14,6 +14,7 @@ from strata.sources.event_log import append_check_event, read_pipeline_logs
 from strata.sources.landing import (
     SchemaChangeError,
     SchemaStore,
+    read_landing_batch,
     landing_options,
     read_landing_stream,
     with_lineage,
@@ -94,8 +95,8 @@ def test_stop_between_write_and_progress_loses_nothing(spark, zone):
 
     with pytest.raises(StreamingQueryException):
         run_triggered(_raw(spark, zone), target, checkpoint, after_write=stop)
-    assert target.versions() == [0]
-    run_triggered(_raw(spark, zone), target, checkpoint)
+    assert target.batches() == [0] and target.read() is None
+    assert run_triggered(_raw(spark, zone), target, checkpoint) == 1
     assert target.versions() == [0]
     assert _state(target.read()) == [(1, "b"), (2, "c")]
     with pytest.raises(RuntimeError):
@@ -113,6 +114,24 @@ def test_a_run_keeps_only_its_last_snapshot(spark, zone):
     assert _state(target.read()) == sorted([(1, "c.parquet"), (2, "x"), (3, "x"), (4, "x")], key=repr)
 
 
+def test_a_failed_run_stays_invisible_and_old_snapshots_go(spark, zone):
+    target, checkpoint = _target(spark, zone), f"{zone}/checkpoint"
+    for i in range(4):
+        _land(spark, zone, f"{i}.parquet", _rows((1, i, i, f"v{i}")))
+        run_triggered(_raw(spark, zone), target, checkpoint)
+        assert len(target.versions()) == 1 and target.batches() == []
+
+    def stop(batch_id):
+        raise RuntimeError("stopped before the commit")
+
+    _land(spark, zone, "new.parquet", _rows((1, 9, 9, "new")))
+    with pytest.raises(StreamingQueryException):
+        run_triggered(_raw(spark, zone), target, checkpoint, after_write=stop)
+    assert _state(target.read()) == [(1, "v3")]
+    assert run_triggered(_raw(spark, zone), target, checkpoint) == 1
+    assert _state(target.read()) == [(1, "new")]
+
+
 def test_append_sink_is_exactly_once(spark, zone):
     _land(spark, zone, "a.parquet", _rows((1, 0, 1, "a"), (1, 0, 1, "a")))
     sink, checkpoint = f"{zone}/sink", f"{zone}/sink-checkpoint"
@@ -133,18 +152,39 @@ def test_schema_store_merges_new_columns_and_rejects_type_changes(spark, zone):
         store.evolve(f"{zone}/landing")
 
 
-def test_schema_store_reads_only_new_files_beyond_its_threshold(spark, zone):
-    store = SchemaStore(spark, f"{zone}/schema", incremental_after=0)
-    _land(spark, zone, "a.parquet", [(1, "x")], "id bigint, v string")
+def test_schema_store_reads_each_file_once(spark, zone):
+    store = SchemaStore(spark, f"{zone}/schema")
+    staged = _land(spark, zone, "a.parquet", [(1, "x")], "id bigint, v string")
     assert store.evolve(f"{zone}/landing").fieldNames() == ["id", "v"]
-    assert spark.read.parquet(store.inspected_path).count() == 1
-    _land(spark, zone, "b.parquet", [(2, "y", 3)], "id bigint, v string, extra int")
-    assert store.evolve(f"{zone}/landing").fieldNames() == ["id", "v", "extra"]
-    assert store.evolve(f"{zone}/landing").fieldNames() == ["id", "v", "extra"]
-    assert spark.read.parquet(store.inspected_path).count() == 2
-    _land(spark, zone, "c.parquet", [(3, 4)], "id bigint, v bigint")
+    fs.write_text(spark, staged, "no Parquet file any more, so reading it again would fail")
+    assert store.evolve(f"{zone}/landing").fieldNames() == ["id", "v"]
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_text_files_keep_the_stored_types(spark, zone, file_format):
+    store = SchemaStore(spark, f"{zone}/schema")
+    _land(spark, zone, f"a.{file_format}", [(5_000_000_000, 1.5)], "id bigint, w double", file_format)
+    kept = store.evolve(f"{zone}/landing", file_format)
+    _land(spark, zone, f"b.{file_format}", [(7, None)], "id bigint, w double", file_format)
+    assert store.evolve(f"{zone}/landing", file_format) == kept
+    assert sorted(r["id"] for r in read_landing_batch(spark, f"{zone}/landing", file_format, kept).collect()) == [7, 5_000_000_000]
+    _land(spark, zone, f"c.{file_format}", [("text", 2.5)], "id string, w double", file_format)
+    with pytest.raises(Exception, match="FAILFAST|MALFORMED"):
+        read_landing_batch(spark, f"{zone}/landing", file_format, store.evolve(f"{zone}/landing", file_format)).collect()
+
+
+def test_changed_decimals_are_refused_and_new_struct_fields_taken(spark, zone):
+    store = SchemaStore(spark, f"{zone}/schema")
+    _land(spark, zone, "a.parquet", [(None, (1,))], "d decimal(18,2), s struct<a:int>")
+    kept = store.evolve(f"{zone}/landing")
+    _land(spark, zone, "b.parquet", [(None, (1, 2))], "d decimal(18,2), s struct<a:int,b:int>")
+    assert store.evolve(f"{zone}/landing").simpleString() == "struct<d:decimal(18,2),s:struct<a:int,b:int>>"
+    for precision in (20, 16):
+        _land(spark, zone, f"c{precision}.parquet", [(None,)], f"d decimal({precision},2)")
+        with pytest.raises(SchemaChangeError):
+            store.evolve(f"{zone}/landing")
     with pytest.raises(SchemaChangeError):
-        store.evolve(f"{zone}/landing")
+        read_landing_batch(spark, f"{zone}/landing", expected=kept)
 
 
 def test_empty_landing_zone_without_kept_schema_is_an_error(spark, zone):
