@@ -183,3 +183,16 @@ def key_check_trend(spark: SparkSession, tables_dir: str, pipelines: Sequence[st
     )
     total = F.col("passing_records") + F.col("failing_records")
     return sums.withColumn("failing_share", F.try_divide("failing_records", total))
+
+
+KEY_CHECK_TREND_SQL = _ITEMS_SQL + """
+, daily AS (
+  SELECT dataset, name AS expectation, execution_date, sum(passed_records) AS p, sum(failed_records) AS f
+  FROM flat GROUP BY ALL
+), sums AS (
+  SELECT dataset, expectation, execution_date, sum(p) OVER w AS p, sum(f) OVER w AS f
+  FROM daily
+  WINDOW w AS (PARTITION BY dataset, expectation ORDER BY execution_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+)
+SELECT dataset, expectation, execution_date, p::BIGINT, f::BIGINT, f / nullif(p + f, 0) FROM sums
+"""
