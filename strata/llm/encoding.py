@@ -7,6 +7,7 @@ kept, and only the characters after it are worked out. Words met before are reme
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -19,13 +20,13 @@ from pyspark.sql import functions as F
 from strata.llm.pieces import EMPTY, UNKNOWN, Pieces, Prefix, pieces_of
 
 #: Characters of text whose words are encoded together.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 1_000_000
 #: Words whose ids a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 
 
-def _ids(pieces: Pieces, word: str, prefixes: list[Prefix]) -> tuple[int, ...]:
-    """Follow the last pieces back from the end of ``word``."""
+def _ids(pieces: Pieces, word: str, prefixes: list[Prefix]) -> bytes:
+    """Follow the last pieces back from the end of ``word``; ids as packed 32-bit integers."""
     found, end = [], len(word)
     while end:
         _, piece, length, _ = prefixes[end]
@@ -36,12 +37,13 @@ def _ids(pieces: Pieces, word: str, prefixes: list[Prefix]) -> tuple[int, ...]:
         elif end == 1 or prefixes[end - 1][1] != UNKNOWN:
             found.append(pieces.unknown_id)
         end -= length
-    return tuple(reversed(found))
+    found.reverse()
+    return array("i", found).tobytes()
 
 
-def encode_words(pieces: Pieces, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
-    """The piece ids of every distinct word."""
-    encoded: dict[str, tuple[int, ...]] = {}
+def encode_words(pieces: Pieces, words: Iterable[str]) -> dict[str, bytes]:
+    """The packed piece ids of every distinct word."""
+    encoded: dict[str, bytes] = {}
     before, prefixes = "", [EMPTY]
     for word in sorted(set(words)):
         shared = 0
@@ -72,7 +74,7 @@ def _groups(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
 class TextEncoder:
     def __init__(self, model: bytes):
         self.pieces = pieces_of(model)
-        self._known: dict[str, tuple[int, ...]] = {}
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         for group in _groups(texts):
@@ -82,7 +84,7 @@ class TextEncoder:
             new = set(chain.from_iterable(split)).difference(self._known)
             self._known.update(encode_words(self.pieces, new))
             for words in split:
-                yield np.fromiter(chain.from_iterable(map(self._known.__getitem__, words)), np.int32)
+                yield np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.int32)
 
 
 @lru_cache(maxsize=2)

@@ -27,7 +27,7 @@ UNKNOWN_PENALTY = 10.0
 Prefix = tuple[float, int | None, int, int]
 EMPTY: Prefix = (0.0, None, 0, 0)
 #: Neighbouring pieces whose merges a worker remembers.
-REMEMBERED_PAIRS = 1 << 20
+REMEMBERED_PAIRS = 1 << 18
 
 
 class Pieces:
@@ -103,12 +103,12 @@ class Pieces:
 
     def matches(self, word: str, end: int) -> list[tuple[int, int]]:
         """The pieces that end after ``end`` characters of ``word``, longest first, as ``(length, piece)``."""
-        found = []
+        found, piece_of = [], self._endings.get
         for start in range(end - 1, -1, -1):
-            ending = word[start:end]
-            if ending not in self._endings:
+            piece = piece_of(word[start:end], UNKNOWN)
+            if piece == UNKNOWN:
                 break
-            if (piece := self._endings[ending]) is not None:
+            if piece is not None:
                 found.append((end - start, piece))
         found.reverse()
         return found
