@@ -87,6 +87,12 @@ class TextEncoder:
                 yield np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.int32)
 
 
+    def decode(self, ids: Iterable[int]) -> str:
+        """What ``decoded`` gives, for ids that are at hand in Python."""
+        text = b"".join(map(self.pieces.surface.__getitem__, ids)).decode("utf-8", "replace")
+        return text.removeprefix(" ") if self.pieces.drops_first_space else text
+
+
 @lru_cache(maxsize=2)
 def encoder_of(model: bytes) -> TextEncoder:
     return TextEncoder(model)
@@ -119,3 +125,18 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     an id included."""
     rows = docs.select("doc_id", encoded(F.col("text"), model).alias("ids"))
     return rows.select("doc_id", "ids", F.size("ids").alias("n_tokens"))
+
+
+def round_trips(docs: DataFrame, model: bytes) -> DataFrame:
+    """As ``encode_documents``, with the text that the ids decode to as ``decoded``. Both come from one
+    pass in Python, so the ids needn't be taken apart again."""
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = encoder_of(model)
+        for batch in texts:
+            ids = list(encoder.encode(batch))
+            yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(x) for x in ids]})
+
+    rows = docs.select("doc_id", both("text").alias("both")).select("doc_id", "both.*")
+    return rows.select("doc_id", "ids", F.size("ids").alias("n_tokens"), "decoded")

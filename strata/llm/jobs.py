@@ -85,9 +85,7 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids per document, and the text they decode to."""
-    model = tokenizer_model()
-    ids = encoding.encode_documents(_table(spark, tables_dir, "documents"), model)
-    return ids.withColumn("decoded", encoding.decoded(F.col("ids"), model))
+    return encoding.round_trips(_table(spark, tables_dir, "documents"), tokenizer_model())
 
 
 def find_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as proto
 
-from strata.llm.encoding import decoded, encode_documents
+from strata.llm.encoding import decoded, encode_documents, round_trips
 from strata.llm.jobs import tokenizer_model
 from strata.llm.token_counts import token_counts
 from tests.llm.documents import documents, texts
@@ -34,5 +34,7 @@ def test_ids_counts_and_round_trip_equal_the_tokenizer(spark, model):
     encoded = encode_documents(docs, model).withColumn("decoded", decoded(F.col("ids"), model)).collect()
     assert sorted((r["doc_id"] or -1, r["ids"]) for r in encoded) == sorted((r[0] or -1, want[r[0], r[1]]) for r in rows)
     assert sorted(r["decoded"] for r in encoded) == sorted(text or "" for _, text, _ in rows)
+    both = round_trips(docs, model).collect()
+    assert sorted(map(str, both)) == sorted(map(str, encoded))
     counts = sorted((r["doc_id"] or -1, r["n_tokens"]) for r in token_counts(docs, model).collect())
     assert counts == sorted((r["doc_id"] or -1, len(r["ids"])) for r in encoded)
