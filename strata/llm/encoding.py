@@ -2,27 +2,27 @@
 
 The distinct words of a group of texts are sorted, which lays them out as a trie in depth-first
 order: each word shares a prefix with the one before it. The best segmentations of that prefix are
-kept, and only the characters after it are worked out. Words met before are remembered.
+kept, and only the characters after it are worked out.
 """
 
 from __future__ import annotations
 
 from array import array
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from strata.llm.pieces import EMPTY, UNKNOWN, Pieces, Prefix, pieces_of
 
-#: Characters of text whose words are encoded together.
-GROUP_CHARS = 1_000_000
-#: Words whose ids a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 300_000
+#: Bytes of text whose words are encoded together.
+GROUP_BYTES = 16_000_000
 
 
 def _ids(pieces: Pieces, word: str, prefixes: list[Prefix]) -> bytes:
@@ -41,73 +41,64 @@ def _ids(pieces: Pieces, word: str, prefixes: list[Prefix]) -> bytes:
     return array("i", found).tobytes()
 
 
-def encode_words(pieces: Pieces, words: Iterable[str]) -> dict[str, bytes]:
-    """The packed piece ids of every distinct word."""
-    encoded: dict[str, bytes] = {}
-    before, prefixes = "", [EMPTY]
-    for word in sorted(set(words)):
+def encode_words(pieces: Pieces, numbers: dict[str, int]) -> list[bytes]:
+    """The packed piece ids of distinct words, each at the word's number (0, 1, 2, ...)."""
+    encoded = [b""] * len(numbers)
+    before, prefixes, beginnings = "", [EMPTY], [""]
+    for word in sorted(numbers):
         shared = 0
         for a, b in zip(before, word, strict=False):
             if a != b:
                 break
             shared += 1
-        del prefixes[shared + 1 :]
-        for end in range(shared + 1, len(word) + 1):
-            pieces.extend(prefixes, word[end - 1], pieces.matches(word, end))
-        encoded[word] = _ids(pieces, word, prefixes)
+        del prefixes[shared + 1 :], beginnings[shared + 1 :]
+        for character in word[shared:]:
+            beginning, matches = pieces.advance(beginnings[-1], character)
+            beginnings.append(beginning)
+            pieces.extend(prefixes, character, matches)
+        encoded[numbers[word]] = _ids(pieces, word, prefixes)
         before = word
     return encoded
 
 
-def _groups(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
-    group, chars = [], 0
-    for text in texts:
-        group.append(text)
-        chars += len(text or "")
-        if chars >= GROUP_CHARS:
-            yield group
-            group, chars = [], 0
-    if group:
-        yield group
+def encode(pieces: Pieces, texts: Iterable[str | None]) -> list[np.ndarray]:
+    """The ids of every text. While the words are worked out, texts are kept as word numbers only."""
+    numbers: defaultdict[str, int] = defaultdict(count().__next__)
+    split = [array("i", map(numbers.__getitem__, pieces.words(text))) for text in texts]
+    encoded = encode_words(pieces, numbers)
+    return [np.frombuffer(b"".join(map(encoded.__getitem__, words)), np.int32) for words in split]
 
 
-class TextEncoder:
-    def __init__(self, model: bytes):
-        self.pieces = pieces_of(model)
-        self._known: dict[str, bytes] = {}
+def decode(pieces: Pieces, ids: Iterable[int]) -> str:
+    """What ``decoded`` gives, for ids that are at hand in Python."""
+    text = b"".join(map(pieces.surface.__getitem__, ids)).decode("utf-8", "replace")
+    return text.removeprefix(" ") if pieces.drops_first_space else text
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
-        for group in _groups(texts):
-            split = [self.pieces.words(t) for t in group]
-            if len(self._known) > REMEMBERED_WORDS:
-                self._known = {}
-            new = set(chain.from_iterable(split)).difference(self._known)
-            self._known.update(encode_words(self.pieces, new))
-            for words in split:
-                yield np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.int32)
 
+def _groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Successive rows of a batch with about ``GROUP_BYTES`` of text each."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+    group = np.cumsum(sizes, dtype=np.int64) // GROUP_BYTES
+    bounds = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
+    return (batch.slice(low, high - low) for low, high in pairwise(bounds) if high > low)
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """What ``decoded`` gives, for ids that are at hand in Python."""
-        text = b"".join(map(self.pieces.surface.__getitem__, ids)).decode("utf-8", "replace")
-        return text.removeprefix(" ") if self.pieces.drops_first_space else text
 
+def _encoded(docs: DataFrame, model: bytes, with_decoded: bool) -> DataFrame:
+    """Results leave Python a group at a time, so a worker holds one batch of texts and one group's ids."""
 
-@lru_cache(maxsize=2)
-def encoder_of(model: bytes) -> TextEncoder:
-    return TextEncoder(model)
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = pieces_of(model)
+        for group in chain.from_iterable(map(_groups, batches)):
+            ids = encode(pieces, (text.as_py() for text in group.column("text")))
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            columns = {"doc_id": group.column("doc_id"), "ids": pa.ListArray.from_arrays(ends, np.concatenate(ids))}
+            if with_decoded:
+                columns["decoded"] = pa.array((decode(pieces, x) for x in ids), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-
-def encoded(text: Column, model: bytes) -> Column:
-    """The piece ids of ``text``: an empty array for a NULL or empty text."""
-
-    @F.pandas_udf("array<int>")
-    def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = encoder_of(model)
-        for batch in texts:
-            yield pd.Series(list(encoder.encode(batch)), dtype=object)
-
-    return ids(text)
+    schema = StructType([docs.schema["doc_id"]]).add("ids", ArrayType(IntegerType()))
+    rows = docs.select("doc_id", "text").mapInArrow(encode_batches, schema.add("decoded", "string") if with_decoded else schema)
+    return rows.select("doc_id", "ids", F.size("ids").alias("n_tokens"), *["decoded"] * with_decoded)
 
 
 def decoded(ids: Column, model: bytes) -> Column:
@@ -121,22 +112,12 @@ def decoded(ids: Column, model: bytes) -> Column:
 
 
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
-    """``doc_id``, ``ids`` and ``n_tokens`` of every row of ``docs``, repeated rows and rows without
-    an id included."""
-    rows = docs.select("doc_id", encoded(F.col("text"), model).alias("ids"))
-    return rows.select("doc_id", "ids", F.size("ids").alias("n_tokens"))
+    """``doc_id``, ``ids`` and ``n_tokens`` of every row of ``docs``, repeated rows and rows without an
+    id included. NULL and empty texts have no ids."""
+    return _encoded(docs, model, with_decoded=False)
 
 
 def round_trips(docs: DataFrame, model: bytes) -> DataFrame:
     """As ``encode_documents``, with the text that the ids decode to as ``decoded``. Both come from one
     pass in Python, so the ids needn't be taken apart again."""
-
-    @F.pandas_udf("ids array<int>, decoded string")
-    def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = encoder_of(model)
-        for batch in texts:
-            ids = list(encoder.encode(batch))
-            yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(x) for x in ids]})
-
-    rows = docs.select("doc_id", both("text").alias("both")).select("doc_id", "both.*")
-    return rows.select("doc_id", "ids", F.size("ids").alias("n_tokens"), "decoded")
+    return _encoded(docs, model, with_decoded=True)

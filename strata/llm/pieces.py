@@ -12,6 +12,7 @@ prefixes and the pieces that end there. What "best" means depends on the model:
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from functools import lru_cache
 
 from sentencepiece import SentencePieceProcessor
@@ -26,6 +27,8 @@ UNKNOWN_PENALTY = 10.0
 #: Best segmentation of a prefix: its score, last piece, that piece's length, and piece count.
 Prefix = tuple[float, int | None, int, int]
 EMPTY: Prefix = (0.0, None, 0, 0)
+#: Pieces that end at a position, longest first, as ``(length, piece)``.
+Matches = tuple[tuple[int, int], ...]
 #: Neighbouring pieces whose merges a worker remembers.
 REMEMBERED_PAIRS = 1 << 18
 
@@ -57,7 +60,8 @@ class Pieces:
         if self.is_bpe:
             self._find_halves()
         self._may_follow = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
-        self._endings = {p[cut:]: None for p in self.ids for cut in range(len(p))} | self.ids
+        self._by_beginning: dict[str, Matches | None] = {p[:cut]: None for p in self.ids for cut in range(1, len(p) + 1)}
+        self._by_beginning[""] = ()
 
     def words(self, text: str | None) -> list[str]:
         """The text's words with their marked spaces; no piece crosses from one to the next."""
@@ -101,31 +105,34 @@ class Pieces:
             else:
                 next_score, next_is_left, right = self.scores[right], False, halves[1][0]
 
-    def matches(self, word: str, end: int) -> list[tuple[int, int]]:
-        """The pieces that end after ``end`` characters of ``word``, longest first, as ``(length, piece)``."""
-        found, piece_of = [], self._endings.get
-        for start in range(end - 1, -1, -1):
-            piece = piece_of(word[start:end], UNKNOWN)
-            if piece == UNKNOWN:
-                break
-            if piece is not None:
-                found.append((end - start, piece))
-        found.reverse()
-        return found
-
-    def extend(self, prefixes: list[Prefix], character: str, matches: list[tuple[int, int]]) -> None:
+    def advance(self, beginning: str, character: str) -> tuple[str, Matches]:
+        """Read one more character of a word: the longest end of what was read that begins a piece, and
+        the pieces that end there. ``beginning`` is what the step before returned, first ""."""
+        known = self._by_beginning
+        beginning += character
+        while beginning not in known:
+            beginning = beginning[1:]
+        found = known[beginning]
+        if found is None:
+            shorter = self.advance(beginning[1:-1], beginning[-1])[1] if len(beginning) > 1 else ()
+            piece = self.ids.get(beginning)
+            found = known[beginning] = shorter if piece is None else ((len(beginning), piece), *shorter)
+        return beginning, found
+
+    def extend(self, prefixes: list[Prefix], character: str, matches: Sequence[tuple[int, int]]) -> None:
         """Append the best segmentation of the prefix that ends with ``character``, given the pieces
         that end there, longest first."""
-        end, best = len(prefixes), None
+        best = None
         if self.is_bpe:
             for length, piece in matches:
-                _, last, _, count = prefixes[end - length]
+                before = prefixes[-length]
+                last = before[1]
                 if last is None or last == UNKNOWN or self._may_follow(last, piece):
-                    prefixes.append((0.0, piece, length, count + 1))
+                    prefixes.append((0.0, piece, length, before[3] + 1))
                     return
         else:
             for length, piece in matches:
-                before, _, _, count = prefixes[end - length]
+                before, _, _, count = prefixes[-length]
                 score = before + self.scores[piece]
                 if best is None or score > best[0]:
                     best = (score, piece, length, count + 1)
