@@ -196,3 +196,39 @@ KEY_CHECK_TREND_SQL = _ITEMS_SQL + """
 )
 SELECT dataset, expectation, execution_date, p::BIGINT, f::BIGINT, f / nullif(p + f, 0) FROM sums
 """
+
+
+def run_quality_report(spark: SparkSession, tables_dir: str,
+                       pipelines: Sequence[str] = MONITORED_PIPELINES) -> DataFrame:
+    """Check results summed per refresh run, dataset and check, to find the run in which a check failed.
+
+    An event belongs to the run that its update was started for. Results of updates without a known
+    run are summed with a NULL ``run_id``. A NULL failed sum counts as failed.
+    """
+    logs = filter_event_type(events_of_pipelines(_events(spark, tables_dir), pipelines))
+    items = explode_expectations(logs.withColumn("update_id", F.col("origin.update_id")), keep=["pipeline_id", "update_id"])
+    # Summed per update first, so the joins take one row per update and check.
+    per_update = items.groupBy("pipeline_id", "update_id", "dataset", F.col("name").alias("expectation")).agg(
+        F.sum("passed_records").alias("passed"), F.sum("failed_records").alias("failed")
+    )
+    updates = read_table(spark, tables_dir, "run_updates").select("update_id", "run_id")
+    runs = read_table(spark, tables_dir, "refresh_runs").select("run_id", "started_at", "state")
+    sums = per_update.join(updates, "update_id", "left").groupBy("pipeline_id", "run_id", "dataset", "expectation").agg(
+        F.sum("passed").alias("passing_records"), F.sum("failed").alias("failing_records")
+    )
+    status = F.when(F.col("failing_records") == 0, "passed").otherwise("failed").alias("status")
+    return sums.join(runs, "run_id", "left").select(
+        "pipeline_id", "run_id", "started_at", "state", "dataset", "expectation", status, "passing_records", "failing_records"
+    )
+
+
+RUN_QUALITY_REPORT_SQL = _ITEMS_SQL + """
+, owned AS (
+  SELECT e.pipeline_id, u.run_id, f.dataset, f.name, f.passed_records AS p, f.failed_records AS n
+  FROM flat f JOIN pipeline_events e USING (event_id) LEFT JOIN run_updates u ON u.update_id = e.origin.update_id
+), sums AS (
+  SELECT pipeline_id, run_id, dataset, name, sum(p)::BIGINT AS p, sum(n)::BIGINT AS n FROM owned GROUP BY ALL
+)
+SELECT sums.pipeline_id, run_id, started_at, state, dataset, name, CASE WHEN n = 0 THEN 'passed' ELSE 'failed' END, p, n
+FROM sums LEFT JOIN refresh_runs r USING (run_id)
+"""

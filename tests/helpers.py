@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 TABLES = (
     "region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events", "documents",
     "embeddings", "pages", "benchmark", "labels", "conversations", "landing_pairs", "landing_accounts",
-    "landing_files", "refresh_runs", "pipeline_events", "table_specs",
+    "landing_files", "refresh_runs", "run_updates", "pipeline_events", "table_specs",
 )
 
 

@@ -39,6 +39,7 @@ JOBS = [
     (landing.redelivered_files, landing.REDELIVERED_FILES_SQL),
     (monitor.check_status_changes, monitor.CHECK_STATUS_CHANGES_SQL),
     (monitor.key_check_trend, monitor.KEY_CHECK_TREND_SQL),
+    (monitor.run_quality_report, monitor.RUN_QUALITY_REPORT_SQL),
     (changes.late_change_share, changes.LATE_CHANGE_SHARE_SQL),
     (changes.current_state_age, changes.CURRENT_STATE_AGE_SQL),
 ]
