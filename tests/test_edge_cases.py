@@ -14,6 +14,7 @@ from strata.operators.expectations import check_counts, key_check_counts, key_ch
 from strata.operators.keys import annotate_key_count, duplicate_keys, key_profile
 from strata.operators.landing import drop_landing_columns
 from strata.operators.monitoring import explode_expectations, quality_report
+from strata.plans import Lake, Refresh, TableSpec, refresh_all
 from strata.sources.event_log import EVENT_SCHEMA, events_of_pipelines
 from strata.streaming.upsert import merge_latest
 
@@ -245,3 +246,10 @@ def test_failing_share_over_seven_days(spark, tmp_path):
     events.withColumn("timestamp", F.to_timestamp("timestamp")).write.parquet(f"{tmp_path}/pipeline_events.parquet")
     found = {r["execution_date"].day: tuple(r)[3:] for r in key_check_trend(spark, str(tmp_path)).collect()}
     assert found == {1: (9, 1, 0.1), 3: (19, 1, 0.05), 8: (10, 5, 5 / 15), 20: (None, 3, None)}
+
+
+def test_refresh_rejects_two_specs_of_one_table(spark, tmp_path):
+    specs = [TableSpec("accounts", keys=(key,), sequence="modifiedon") for key in ("id", "email")]
+    lake = Lake(root=str(tmp_path), schema="lake", log_root=str(tmp_path / "logs"))
+    with pytest.raises(ValueError, match="accounts"):
+        refresh_all(spark, specs, lake, {}, Refresh("run", dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)))
