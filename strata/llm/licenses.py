@@ -1,110 +1,211 @@
 """Finding licence notices in texts.
 
-Each line and each paragraph is normalised to plain words and compared with licence templates by
-the Dice coefficient of their word bigrams: twice the shared bigrams over all bigrams of both. For
-a coefficient of ``t`` the smaller of two sets needs at least ``t / (2 - t)`` of the larger one's
-size, which rules out most templates before any bigram is compared.
+A notice can stand anywhere: on a line of its own, within a sentence, or wrapped in a comment block.
+Texts are read as plain words, and runs of words are compared with licence templates by the Dice
+coefficient of their word bigrams: twice the shared bigrams over all bigrams of both. The run most
+like a template begins and ends with bigrams of the template, as others at its ends only lower
+the coefficient. For a coefficient of ``t`` the smaller of two sets needs at least ``t / (2 - t)`` of
+the larger one's size, which bounds a run's length and rules out most runs before any is compared.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from functools import reduce
+from math import ceil
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Notices by which works name their licence, as their publishers word them.
+#: Names of licences in short notices. Words in brackets tell a licence and version from its relatives.
+NAMES = (
+    ("Apache-2.0", "the [Apache License, Version 2.0]"),
+    ("Apache-2.0", "the [Apache License 2.0]"),
+    ("Apache-2.0", "the [Apache 2.0] License"),
+    ("MIT", "the [MIT License]"),
+    ("GPL-3.0", "the [GNU General] Public License, [version 3]"),
+    ("GPL-3.0", "the [GNU General] Public [License v3].0"),
+    ("GPL-3.0", "the [GNU GPL], [version 3]"),
+    ("GPL-3.0", "the GNU [GPL v3]"),
+    ("GPL-3.0", "[the GPLv3]"),
+    ("GPL-2.0", "the [GNU General] Public License, [version 2]"),
+    ("GPL-2.0", "the [GNU General] Public [License v2].0"),
+    ("GPL-2.0", "the [GNU GPL], [version 2]"),
+    ("GPL-2.0", "the GNU [GPL v2]"),
+    ("GPL-2.0", "[the GPLv2]"),
+    ("BSD-3-Clause", "the [BSD 3-Clause] License"),
+    ("BSD-3-Clause", "the [3-Clause BSD] License"),
+    ("MPL-2.0", "the [Mozilla Public] License, [version 2.0]"),
+    ("MPL-2.0", "the [Mozilla Public License 2.0]"),
+    ("CC-BY-4.0", "a Creative [Commons Attribution 4.0] International License"),
+    ("CC-BY-SA-4.0", "a Creative [Commons Attribution-ShareAlike 4.0] International License"),
+    ("CC-BY-NC-4.0", "a Creative [Commons Attribution-NonCommercial 4.0] International License"),
+    ("CC-BY-4.0", "[CC BY 4.0]"),
+    ("CC-BY-SA-4.0", "[CC BY-SA 4.0]"),
+    ("CC-BY-NC-4.0", "[CC BY-NC 4.0]"),
+)
+
+#: Notices by which works name their licence, as their publishers word them. A run of words without all
+#: bigrams in brackets is another licence or version, however like it is otherwise.
 TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+    *[(license, f"Licensed under {name}.") for license, name in NAMES],
+    *[(license, f"Under the terms of {name}.") for license, name in NAMES],
+    *[(license, f"SPDX-License-[Identifier: {license}]") for license in sorted({license for license, _ in NAMES})],
+    ("Apache-2.0", 'Licensed under the [Apache License, Version 2.0] (the "License"); you may not use this file except in '
                    "compliance with the License. You may obtain a copy of the License at"),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is "
                    'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or '
                    "implied. See the License for the specific language governing permissions and limitations under the "
                    "License."),
-    ("MIT", "Released under the MIT License."),
+    ("MIT", "Released under the [MIT License]."),
+    ("MIT", "Licensed [under MIT]."),
+    ("GPL-3.0", "Licensed [under GPLv3]."),
+    ("GPL-2.0", "Licensed [under GPLv2]."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             'documentation files (the "Software"), to deal in the Software without restriction, including without '
             "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
             "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
             "conditions:"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+    ("GPL-3.0", "This work is licensed under the [GNU General] Public License, [version 3]."),
+    ("GPL-2.0", "This work is licensed under the [GNU General] Public License, [version 2]."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the [GNU General] "
+                "Public License as published by the Free Software Foundation, either [version 3] of the License, or (at your "
                 "option) any later version."),
-    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the [GNU General] "
+                "Public License as published by the Free Software Foundation; either [version 2] of the License, or (at your "
                 "option) any later version."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met:"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public] License, [v. 2.0]."),
+    ("CC-BY-4.0", "This work is licensed under a Creative [Commons Attribution 4.0] International License."),
 )
 
 
+WORD = "[A-Za-z0-9]+"
+GAP = "[^A-Za-z0-9]"
+
+
 def plain_words(text: str) -> list[str]:
-    return re.sub("[^a-z0-9]+", " ", text.lower()).split()
+    return [word.lower() for word in re.findall(WORD, text)]
+
+
+def word_pairs(text: str) -> list[str]:
+    words = plain_words(text)
+    return [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
 
 
-def _bigrams(passage: Column) -> Column:
-    """The distinct bigrams of a passage's ``plain_words``."""
-    words = F.filter(F.split(F.lower(passage), "[^a-z0-9]+"), lambda word: word != "")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_distinct(F.filter(pairs, lambda pair: pair.isNotNull()))
+def telling_pairs(template: str) -> set[str]:
+    """The bigrams in brackets."""
+    return {pair for part in re.findall(r"\[(.*?)\]", template) for pair in word_pairs(part)}
 
 
-def _anchors(bigrams: set[str], least: float) -> set[str]:
-    """Words of which every passage has one that is like enough to a template with these bigrams.
+def _once(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of a value that is worked out once, however often the result uses it."""
+    return F.transform(F.array(value), result)[0]
 
-    Such a passage lacks at most a share of ``1 - least`` of the bigrams, and the words are in more.
+
+def _bigrams(text: Column) -> Column:
+    """The ``word_pairs`` of a text."""
+    def pairs(words: Column) -> Column:
+        return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)),
+                          lambda a, b: F.concat(a, F.lit(" "), b))
+
+    return _once(F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower), pairs)
+
+
+def _anchors(bigrams: set[str], telling: set[str], least: float) -> list[frozenset[str]]:
+    """Sets of words of which every run like enough to a template with these bigrams has a whole one.
+
+    Such a run has all telling bigrams. Without these, it still lacks at most a share of ``1 - least``
+    of the bigrams, so it has one of the words that are in more.
     """
-    chosen, untouched = set(), set(bigrams)
+    if telling:
+        return [frozenset(word for pair in telling for word in pair.split())]
+    chosen, untouched = [], set(bigrams)
     for word in sorted({w for b in bigrams for w in b.split()}, key=lambda w: (-len(w), w)):
         if len(bigrams) - len(untouched) > (1 - least) * len(bigrams):
             break
-        chosen.add(word)
+        chosen.append(frozenset([word]))
         untouched = {b for b in untouched if word not in b.split()}
     return chosen
 
 
+def _has_anchor(text: Column, anchors: set[frozenset[str]]) -> Column:
+    needed = sorted(sorted(words, key=lambda w: (-len(w), w)) for words in anchors if not any(other < words for other in anchors))
+
+    def has_one(lowered: Column) -> Column:
+        return reduce(or_, [reduce(and_, [lowered.contains(word) for word in words]) for words in needed])
+
+    return _once(F.lower(text), has_one)
+
+
+def _template(license: str, text: str, least: float) -> Column:
+    pairs = word_pairs(text)
+    return F.struct(
+        F.lit(license).alias("license"),
+        F.array(*map(F.lit, sorted(set(pairs)))).alias("bigrams"),
+        F.array(*map(F.lit, sorted(telling_pairs(text)))).cast("array<string>").alias("telling"),
+        F.lit(ceil(least * len(set(pairs)) - 1e-9)).alias("fewest"),
+        F.lit(int(len(pairs) / least + 1e-9)).alias("longest"),
+    )
+
+
+def _best_run(template: Column, bigrams: Column, hits: Column, min_dice: float) -> Column:
+    """``dice, n_pairs, at, license`` of the run of bigrams most like the template, the longest of equals;
+    NULL if none is like enough. ``hits`` are the places of bigrams that any template has."""
+    def compared(first: Column, last: Column) -> Column:
+        def dice(run: Column) -> Column:
+            shared = F.size(F.array_intersect(run, template["bigrams"]))
+            is_told = F.size(F.array_except(template["telling"], run)) == 0
+            return F.when(is_told, 2 * shared / (F.size(F.array_distinct(run)) + F.size(template["bigrams"])))
+
+        n_pairs = last["at"] - first["at"] + 1
+        run = F.slice(bigrams, first["at"] + 1, n_pairs)
+        return F.struct(_once(run, dice).alias("dice"), n_pairs.alias("n_pairs"), first["at"].alias("at"))
+
+    def runs(own: Column) -> Column:
+        def from_first(first: Column, i: Column) -> Column:
+            ends = F.slice(own, i + template["fewest"], template["longest"])
+            near = F.filter(ends, lambda last: last["at"] - first["at"] < template["longest"])
+            return F.transform(near, lambda last: compared(first, last))
+
+        return F.array_max(F.filter(F.flatten(F.transform(own, from_first)), lambda run: run["dice"] >= min_dice))
+
+    own = F.filter(hits, lambda hit: F.array_contains(template["bigrams"], hit["bigram"]))
+    return _once(own, runs)
+
+
 def license_notices(
     docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, min_dice: float = 0.8
 ) -> DataFrame:
     """``doc_id, license, dice, passage``: for every document and licence the passage most like one of
     the licence's templates, if its coefficient is at least ``min_dice``.
 
-    Passages are the lines of a text and its paragraphs, which blank lines separate. Documents
-    without a notice, NULL and empty texts included, give no rows. Repeated ids count as one document,
-    and so do rows without an id.
+    Passages are runs of words anywhere in a text. Documents without a notice, NULL and empty texts
+    included, give no rows. Repeated ids count as one document, and so do rows without an id.
     """
-    known = [(name, {f"{a} {b}" for a, b in zip(w, w[1:], strict=False)}) for name, text in templates if (w := plain_words(text))]
     least = min_dice / (2 - min_dice)
-    shortest, longest = min(len(b) for _, b in known) * least, max(len(b) for _, b in known) / least
-    table = F.array(*[
-        F.struct(F.lit(name).alias("license"), F.array(*map(F.lit, sorted(bigrams))).alias("bigrams")) for name, bigrams in known
-    ])
-    anchor = "(?iu)" + "|".join(sorted(set().union(*[_anchors(bigrams, least) for _, bigrams in known])))
-    both = F.array_union(F.split("text", "\n"), F.split("text", r"\n[ \t\r]*\n"))
-    passages = docs.where(F.col("text").rlike(anchor)).select("doc_id", F.explode(both).alias("passage"))
-
-    def compared(bigrams: Column) -> Column:
-        """The templates like a passage with these bigrams."""
-        size = F.size(bigrams)
-
-        def dice(template: Column) -> Column:
-            other = F.size(template["bigrams"])
-            in_bounds = F.least(size, other) >= least * F.greatest(size, other)
-            shared = F.when(in_bounds, F.size(F.array_intersect(bigrams, template["bigrams"]))).otherwise(0)
-            return F.struct((2 * shared / (size + other)).alias("dice"), template["license"].alias("license"))
-
-        like = F.filter(F.transform(table, dice), lambda t: t["dice"] >= min_dice)
-        return F.when(size.between(shortest, longest), like)
-
-    # As the one element of an array, the bigrams are worked out once for all templates.
-    matches = F.transform(F.array(_bigrams(F.col("passage"))), compared)[0]
-    found = passages.where(F.col("passage").rlike(anchor)).select("doc_id", "passage", F.inline(matches))
-    best = F.max(F.struct("dice", "passage")).alias("best")
+    known = {text: set(word_pairs(text)) for _, text in templates}
+    table = F.array(*[_template(license, text, least) for license, text in templates])
+    anchors = {words for text, pairs in known.items() for words in _anchors(pairs, telling_pairs(text), least)}
+    any_bigram = sorted(set().union(*known.values()))
+
+    def matches(bigrams: Column) -> Column:
+        def of_hits(hits: Column) -> Column:
+            best = F.transform(table, lambda template: F.struct(
+                template["license"].alias("license"), _best_run(template, bigrams, hits, min_dice).alias("run")
+            ))
+            return F.filter(best, lambda match: match["run"].isNotNull())
+
+        places = F.transform(bigrams, lambda bigram, at: F.struct(at.alias("at"), bigram.alias("bigram")))
+        return _once(F.filter(places, lambda place: place["bigram"].isin(any_bigram)), of_hits)
+
+    found = docs.where(_has_anchor(F.col("text"), anchors)).select("doc_id", "text", F.inline(_once(_bigrams(F.col("text")), matches)))
+    # Each word with what follows it, so that a run's own text can be put together again.
+    parts = F.regexp_extract_all("text", F.lit(f"{WORD}{GAP}*"), F.lit(0))
+    passage = F.array_join(F.slice(parts, F.col("run.at") + 1, F.col("run.n_pairs") + 1), "")
+    ended = F.regexp_replace(passage, rf"\s{GAP}*$", "")
+    best = F.max(F.struct("run.dice", "run.n_pairs", ended.alias("passage"))).alias("best")
     return found.groupBy("doc_id", "license").agg(best).select("doc_id", "license", "best.dice", "best.passage")

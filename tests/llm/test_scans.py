@@ -1,28 +1,29 @@
 import random
 import re
 import string
+import textwrap
 
 from pyspark.sql import functions as F
 
-from strata.llm.licenses import TEMPLATES, license_notices, plain_words
+from strata.llm.licenses import TEMPLATES, license_notices, telling_pairs, word_pairs
 from strata.llm.secrets import base_spans, labelled_strings, randomness, secrets, train, written
 from tests.llm.documents import documents, texts
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 
 
-def bigrams(text):
-    words = plain_words(text)
-    return {(a, b) for a, b in zip(words, words[1:], strict=False)}
-
-
 def best_dice(text):
-    found = {}
-    for passage in {*text.split("\n"), *re.split(r"\n[ \t\r]*\n", text)}:
-        for name, template in TEMPLATES:
-            a, b = bigrams(passage), bigrams(template)
-            if a and (dice := 2 * len(a & b) / (len(a) + len(b))) >= 0.8:
-                found[name] = max(found.get(name, 0), dice)
+    """Compares every run of words with every template."""
+    found, pairs = {}, word_pairs(text)
+    for name, template in TEMPLATES:
+        wanted, telling = set(word_pairs(template)), telling_pairs(template)
+        longest = int(len(word_pairs(template)) * 1.5)
+        for i in range(len(pairs)):
+            run = set()
+            for pair in pairs[i : i + longest]:
+                run.add(pair)
+                if telling <= run and (dice := 2 * len(run & wanted) / (len(run) + len(wanted))) >= 0.8:
+                    found[name] = max(found.get(name, 0), dice)
     return found
 
 
@@ -35,11 +36,34 @@ def test_license_notices_equal_comparing_everything(spark):
             words[rng.randrange(len(words))] = rng.choice(["other", "the", "License,", "MIT"])
         notice = "".join(w.upper() + rng.choice([" ", "\n", "  "]) if i % 7 == 0 else w + " " for w in words)
         rows.append((1000 + i, f"walk, stone\n\n{notice}\n\nunder paper\n{notice[:60]}", "a"))
+    rows += [(2000 + i, f"walk {template} under paper", "a") for i, (_, template) in enumerate(TEMPLATES)]
     want = {(i, name): round(dice, 9) for i, text, _ in rows for name, dice in best_dice(text or "").items()}
     found = {(r["doc_id"], r["license"]): round(r["dice"], 9) for r in license_notices(documents(spark, rows)).collect()}
     assert len(want) > 60 and found == want
 
 
+def test_license_notices_within_sentences_and_comments(spark):
+    """Names and notices are made up for the test."""
+    full = next(text for name, text in TEMPLATES if name == "MIT" and text.startswith("Permission"))
+    comment = "/*\n * Copyright 2021 Jane Doe\n *\n * " + "\n * ".join(textwrap.wrap(full, 60)) + "\n *\n * More terms follow.\n */\nint x;"
+    want = {
+        "Copyright 2021 Jane Doe. Released under the MIT License.": {"MIT"},
+        "Photo by Jane Doe, 2021. Licensed under CC BY-NC 4.0.": {"CC-BY-NC-4.0"},
+        comment: {"MIT"},
+        "Licensed under the MIT License.": {"MIT"},
+        "This project is licensed under the MIT License.": {"MIT"},
+        "# SPDX-License-Identifier: Apache-2.0\nimport os": {"Apache-2.0"},
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "This work is licensed under the GNU General Public License, version 3.": {"GPL-3.0"},
+        "This work is licensed under the GNU Lesser General Public License, version 3.": set(),
+        "Licensed under CC BY-NC-SA 4.0.": set(),
+        "They met under the Mit bridge.": set(),
+    }
+    rows = license_notices(documents(spark, [(i, text, "a") for i, text in enumerate(want)])).collect()
+    assert {text: {r["license"] for r in rows if r["doc_id"] == i} for i, text in enumerate(want)} == want
+    assert {r["passage"] for r in rows if r["doc_id"] == 0} == {"Released under the MIT License."}
+
+
 def expected_spans(text):
     spans = [(m.start(), 0, "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
