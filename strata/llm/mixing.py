@@ -2,7 +2,8 @@
 
 Every source is dealt into blocks by a hash of its rows, so a block is a random part of the source.
 A source's target says how often each of its blocks is due: every block for each full pass, and
-for the rest of the target the first blocks, the last of which gives single documents.
+for the rest of the target the first blocks, the last of which gives single documents. Where these
+leave a gap, because a long document doesn't fit, documents of the following blocks fill it.
 
 The blocks that are due are shared out among output shards of equal size. A shard's share of a
 source has to look drawn at random, yet all shares must add up. A splitting tree does both: the
@@ -111,7 +112,8 @@ def _block(row_key: Column, n_blocks: Column) -> Column:
 
 
 def _fitting(documents: Column, need: Column) -> Column:
-    """Keys of documents that together come near ``need`` words: largest first, each that still fits."""
+    """``keys`` of documents that together come near ``need`` words: largest first, each that still fits;
+    and the ``need`` that they leave."""
     def take(state: Column, document: Column) -> Column:
         fits = document["size"] <= state["need"]
         return F.struct(
@@ -120,7 +122,43 @@ def _fitting(documents: Column, need: Column) -> Column:
         )
 
     start = F.struct(need.alias("need"), F.array().cast("array<bigint>").alias("keys"))
-    return F.aggregate(F.reverse(F.array_sort(documents)), start, take, lambda state: state["keys"])
+    return F.aggregate(F.reverse(F.array_sort(documents)), start, take)
+
+
+def _filled_up(endings: DataFrame, in_blocks: DataFrame) -> DataFrame:
+    """Fill what ``endings`` still need with documents of the blocks after their ``end_block``.
+
+    Each round takes every document that fits from the next blocks, up to the block that has more
+    than is needed. That at least halves the need, so rounds are few; they end when nothing fits.
+    """
+    while True:
+        gaps = endings.select("number", "end_block", "need")
+        fitting = in_blocks.select("number", "block", "key", "size").join(F.broadcast(gaps), "number").where(
+            "block > end_block AND size > 0 AND size <= need"
+        ).groupBy("number", "need", "block", "key").agg(F.sum("size").alias("size")).where("size <= need")
+        before = F.coalesce(
+            F.sum("words").over(Window.partitionBy("number").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        )
+        stops = fitting.groupBy("number", "need", "block").agg(F.sum("size").alias("words")).withColumn("before", before).where(
+            "before < need"
+        ).groupBy("number").agg(F.max("block").alias("stop"), F.min(F.col("need") - F.col("before")).alias("open"))
+        is_last = F.col("block") == F.col("stop")
+        more = stored(
+            fitting.join(F.broadcast(stops), "number").where("block <= stop").groupBy("number", "stop", "open").agg(
+                F.collect_list(F.when(~is_last, F.col("key"))).alias("whole"),
+                F.collect_list(F.when(is_last, F.struct("size", "key"))).alias("documents"),
+            ).select("number", "stop", "whole", _fitting(F.col("documents"), F.col("open")).alias("part")),
+            "mix-fillings",
+        )
+        if more.isEmpty():
+            return endings
+        endings = stored(
+            endings.join(more, "number", "left").select(
+                "number", "last_block", F.coalesce("stop", "end_block").alias("end_block"), F.coalesce("part.need", "need").alias("need"),
+                F.when(F.col("stop").isNull(), F.col("ending")).otherwise(F.concat("ending", "whole", "part.keys")).alias("ending"),
+            ),
+            "mix-endings",
+        )
 
 
 def draw(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, shard_words: int = SHARD_WORDS) -> DataFrame:
@@ -129,7 +167,7 @@ def draw(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, shard_words:
 
     ``weights`` has ``source, weight`` with a positive weight for every source, NULL included. Sizes are
     words. The words taken of a source come near its target: they miss it by less than the smallest
-    document that was left out of the last block. Repeated rows are taken together. The result depends on
+    document that was left out of the last block and of those after it. Repeated rows are taken together. The result depends on
     the rows only.
     """
     rows = packed(docs, source="source", text="text").select(
@@ -164,15 +202,18 @@ def draw(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, shard_words:
     ending = in_blocks.join(last, "number").where("block = last_block").groupBy("number", "last_block", "need", "key").agg(
         F.sum("size").alias("size")
     ).groupBy("number", "last_block", "need").agg(F.collect_list(F.struct("size", "key")).alias("documents")).select(
-        "number", "last_block", _fitting(F.col("documents"), F.col("need")).alias("ending")
-    )
+        "number", "last_block", _fitting(F.col("documents"), F.col("need")).alias("part")
+    ).select("number", "last_block", F.col("last_block").alias("end_block"), "part.need", F.col("part.keys").alias("ending"))
+    ending = _filled_up(stored(ending, "mix-endings"), in_blocks).drop("need")
     due = stored(
         sources.join(ending, "number", "left").withColumn(
             "quota", F.col("passes") * F.col("n_blocks") + F.coalesce(F.col("last_block") + 1, F.lit(0))
         ),
         "mix-quotas",
     )
-    shares = shard_quotas(due, max(ceil(total / shard_words), 1))
+    shares = stored(shard_quotas(due, max(ceil(total / shard_words), 1)), "mix-shares")
+    # The shard with a source's last turn also takes the documents that fill its gap.
+    closing = shares.where("blocks > 0").groupBy("number").agg(F.max("shard").alias("closing"))
     place = Window.partitionBy("number").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     turn = F.explode(F.sequence(F.col("start"), F.col("start") + F.col("blocks") - 1)).alias("turn")
     taken = (
@@ -181,12 +222,16 @@ def draw(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, shard_words:
         .groupBy("number", (F.col("turn") % F.col("n_blocks")).alias("block"))
         .agg(F.collect_list(F.struct(F.floor(F.col("turn") / F.col("n_blocks")).alias("pass"), "shard")).alias("turns"))
     )
-    dealt = rows.join(due.withColumnRenamed("source", "of"), same_source).withColumn("block", _block(F.col("key"), F.col("n_blocks")))
+    dealt = rows.join(due.join(closing, "number", "left").withColumnRenamed("source", "of"), same_source).withColumn("block", _block(F.col("key"), F.col("n_blocks")))
     is_out = (F.col("block") == F.col("last_block")) & ~F.array_contains("ending", F.col("key"))
     turns = F.filter("turns", lambda t: (t["pass"] < F.col("passes")) | ~F.coalesce(is_out, F.lit(False)))
+    fills_gap = (F.col("block") > F.col("last_block")) & (F.col("block") <= F.col("end_block")) & F.array_contains("ending", F.col("key"))
+    none = F.array().cast("array<int>")
+    shards = F.concat(
+        F.coalesce(F.transform(turns, lambda t: t["shard"]), none), F.when(fills_gap, F.array("closing")).otherwise(none)
+    )
     return dealt.join(taken, ["number", "block"], "left").select(
-        "document", "key", "size", "source_size", "target",
-        F.coalesce(F.sort_array(F.transform(turns, lambda t: t["shard"])), F.array().cast("array<int>")).alias("shards"),
+        "document", "key", "size", "source_size", "target", F.sort_array(shards).alias("shards")
     )
 
 

@@ -64,3 +64,13 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
     output = mixed(docs, cyclic_weights(docs), shard_words=700)
     assert output.columns == docs.columns
     assert output.count() == sum(len(r["shards"]) for r in found)
+
+
+def test_a_long_document_leaves_no_gap(spark):
+    """Short documents of later blocks make up for one that is longer than its source's target."""
+    rows = [(i, f"{i} " + "word " * (49 + i % 50), "a") for i in range(300)]
+    docs = documents(spark, [*rows, (900, "long " * 25_000, "a"), (901, "other " * 14_000, "b")])
+    found = draw(docs, cyclic_weights(docs), shard_words=5_000).select("document.source", "size", "target", "shards").collect()
+    taken = sum(r["size"] * len(r["shards"]) for r in found if r["source"] == "a")
+    target = next(r["target"] for r in found if r["source"] == "a")
+    assert 0 <= target - taken < 50, (taken, target)
