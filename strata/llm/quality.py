@@ -124,7 +124,11 @@ def _grow(table: pd.DataFrame, bad: np.ndarray, max_conditions: int) -> Rule:
                         best = (gain, (name, above, float(threshold)), now)
         if best[1] is None:
             break
-        rule, covered = Rule((*rule.conditions, best[1])), best[2]
+        name, above, threshold = best[1]
+        values = table[name].to_numpy()[covered]
+        # Midway between the neighbouring values, so that neither side's outermost document is the limit.
+        threshold = float(values[values <= threshold].max() + values[values > threshold].min()) / 2
+        rule, covered = Rule((*rule.conditions, (name, above, threshold))), best[2]
     return rule
 
 

@@ -2,7 +2,9 @@ import random
 import re
 from collections import Counter
 
-from strata.llm.quality import STATISTICS, judged, labelled_sample, learn_rules
+import pandas as pd
+
+from strata.llm.quality import MEASURES, STATISTICS, judged, labelled_sample, learn_rules
 from tests.llm.documents import documents, prose, texts
 
 
@@ -48,3 +50,11 @@ def test_without_labels_there_are_no_rules(spark):
     docs = documents(spark, [(1, "text", "a")])
     assert learn_rules(labelled_sample(docs, spark.createDataFrame([], "doc_id bigint, quality int"))) == []
     assert len(STATISTICS) == len(judged(docs, []).columns) - 4
+
+
+def test_thresholds_lie_midway_between_good_and_bad():
+    """One symbol in a text is far nearer to the good documents, which have none, than to the bad ones."""
+    rows = [dict.fromkeys(MEASURES, 1.0) | {"symbols_per_char": 0.0 if i % 2 else 0.06 + i / 10_000, "quality": i % 2} for i in range(300)]
+    rules = learn_rules(pd.DataFrame(rows))
+    unseen = pd.DataFrame([dict.fromkeys(MEASURES, 1.0) | {"symbols_per_char": share} for share in (0.001, 0.05)])
+    assert [any(rule.covers(unseen)[i] for rule in rules) for i in range(2)] == [False, True]
