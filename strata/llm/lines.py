@@ -99,6 +99,22 @@ def shared_line_holders(docs: DataFrame, min_docs: int, min_chars: int, batches:
     return runs
 
 
+def dropped_lines(texts: DataFrame, held: DataFrame, min_chars: int) -> DataFrame:
+    """``row, drops``: the hashes of the lines of each row of ``row, doc_id, text`` that another document holds.
+
+    Rows are told apart by their number, so a set never has more lines than its own text, however
+    many rows share an id or have none.
+    """
+    lines = texts.select("row", "doc_id", F.explode(F.split("text", "\n")).alias("line"))
+    keys = lines.select("row", "doc_id", line_key(F.col("line")).alias("key")).where(F.length("key") >= min_chars)
+    return (
+        keys.select("row", "doc_id", _digest(F.col("key")).alias("line"))
+        .join(held, "line")
+        .where(~F.col("doc_id").eqNullSafe(F.col("holder")))
+        .groupBy("row").agg(F.collect_set("line").alias("drops"))
+    )
+
+
 def without_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> DataFrame:
     """``document``, ``doc_id``, ``n_lines``, ``n_dropped`` and ``kept_text`` of every document.
 
@@ -107,20 +123,16 @@ def without_shared_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40
     as often as it occurs. NULL and empty texts are one empty line. Rows that repeat an id count
     as one document; rows without an id count together as one, with the smallest id.
     """
-    rows = packed(docs, doc_id="doc_id", text="text").withColumn("text", F.coalesce("text", F.lit("")))
-    texts = rows.select("doc_id", "text")
-    held = shared_line_holders(texts, min_docs, min_chars).read()
-    lines = texts.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-    keys = lines.select("doc_id", line_key(F.col("line")).alias("key")).where(F.length("key") >= min_chars)
-    drops = (
-        keys.select("doc_id", _digest(F.col("key")).alias("line"))
-        .join(held, "line")
-        .where(~F.col("doc_id").eqNullSafe(F.col("holder")))
-        .groupBy(F.col("doc_id").alias("drop_id")).agg(F.collect_set("line").alias("drops"))
+    numbered = packed(docs, doc_id="doc_id", text="text").withColumn("row", F.monotonically_increasing_id())
+    rows = stored(numbered.select("document", "row"), "numbered-rows").select(
+        "document", "row", F.col("document.doc_id").alias("doc_id"), F.coalesce("document.text", F.lit("")).alias("text")
     )
+    texts = rows.select("row", "doc_id", "text")
+    held = shared_line_holders(texts, min_docs, min_chars).read()
+    drops = dropped_lines(texts, held, min_chars).withColumnRenamed("row", "drop_row")
     split = F.split("text", "\n")
     kept = F.filter(split, lambda line: ~F.array_contains(F.col("drops"), _digest(line_key(line))))
-    joined = rows.join(drops, F.col("doc_id").eqNullSafe(F.col("drop_id")), "left")
+    joined = rows.join(drops, F.col("row") == F.col("drop_row"), "left")
     kept_lines = F.when(F.col("drops").isNull(), split).otherwise(kept)
     return joined.select("document", "doc_id", F.size(split).cast("long").alias("n_lines"), kept_lines.alias("kept")).select(
         "document", "doc_id", "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_dropped"),

@@ -6,7 +6,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from strata.llm.exact import exact_duplicates
-from strata.llm.lines import LineRuns, without_shared_lines
+from strata.llm.lines import LineRuns, dropped_lines, line_key, without_shared_lines
 from strata.llm.simhash import fingerprint_links, near_duplicates, without_near_duplicates
 from strata.sources.workspace import new_run_folder
 from tests.llm.documents import documents, texts
@@ -59,6 +59,14 @@ def test_shared_lines_stay_in_one_document(spark):
     assert Counter(map(tuple, found.collect())) == want
 
 
+def test_rows_without_an_id_drop_only_their_own_lines(spark):
+    shared = [f"line {i} is held by another document" for i in range(20)]
+    texts = spark.createDataFrame([(i, None, line) for i, line in enumerate(shared)], "row bigint, doc_id bigint, text string")
+    held = texts.select(F.unhex(F.md5(line_key(F.col("text")))).alias("line"), F.lit(7).cast("bigint").alias("holder"))
+    found = dropped_lines(texts, held, 10).select("row", F.size("drops").alias("n")).collect()
+    assert {r["row"]: r["n"] for r in found} == dict.fromkeys(range(20), 1)
+
+
 def test_line_runs_merge_and_keep_the_first_holder(spark):
     runs = LineRuns(spark, new_run_folder(spark, "test-runs"), fanout=2)
     for number in range(5):
