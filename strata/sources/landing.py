@@ -188,10 +188,13 @@ def read_landing_batch(spark: SparkSession, path: str, file_format: str = "parqu
     """All files under ``path`` at once; with ``merge`` the schemas of all files are combined
     (older files read NULL in newer columns) and a changed type raises ``SchemaChangeError``.
 
-    Columns also in ``expected`` must have the type they have there. Without it, decimals of
+    Columns also in ``expected`` must have the type they have there; those in no file aren't added. Without it, decimals of
     different precision are read with the widest one."""
     if schema is None and merge:
-        schema = merge_schema(expected, infer_schema(spark, path, file_format), order, typed=file_format not in TEXT_FORMATS)
+        seen = infer_schema(spark, path, file_format)
+        if expected and seen:
+            expected = T.StructType([f for f in expected.fields if f.name in seen.names])
+        schema = merge_schema(expected, seen, order, typed=file_format not in TEXT_FORMATS)
     reader = spark.read.format(file_format).options(**landing_options(file_format)).option(
         "recursiveFileLookup", "true"
     )

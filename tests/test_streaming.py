@@ -187,6 +187,13 @@ def test_changed_decimals_are_refused_and_new_struct_fields_taken(spark, zone):
         read_landing_batch(spark, f"{zone}/landing", expected=kept)
 
 
+def test_expected_columns_that_no_file_has_are_not_added(spark, zone):
+    _land(spark, zone, "a.parquet", [(1,)], "id bigint")
+    _land(spark, zone, "b.parquet", [(2, "x")], "id bigint, late string")
+    expected = spark.createDataFrame([], "id bigint, late string, missing int").schema
+    assert read_landing_batch(spark, f"{zone}/landing", expected=expected).columns == ["id", "late"]
+
+
 def test_empty_landing_zone_without_kept_schema_is_an_error(spark, zone):
     with pytest.raises(ValueError):
         SchemaStore(spark, f"{zone}/schema").evolve(f"{zone}/landing")
