@@ -13,7 +13,20 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import chat, encoding, exact, licenses, lines, mixing, quality, secrets, simhash, token_counts
+from strata.llm import (
+    chat,
+    class_model,
+    encoding,
+    exact,
+    infilling,
+    licenses,
+    lines,
+    mixing,
+    quality,
+    secrets,
+    simhash,
+    token_counts,
+)
 
 TOKENIZER = "piece_bpe_32k.model"
 
@@ -92,3 +105,20 @@ def find_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component per document."""
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def infill_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, and digests of the result and
+    of the text restored from it."""
+    found = infilling.infilled(_table(spark, tables_dir, "documents"))
+    restored = infilling.restored(F.col("output"), F.col("form"))
+    return found.select(
+        "document.doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of each document under a class model learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return class_model.text_scores(_table(spark, tables_dir, "documents"), held_out)
