@@ -33,6 +33,7 @@ from strata.sources.tables import (
     write_layer_table,
 )
 from strata.plans.spec import TableSpec, validate_specs
+from strata.streaming.history import HistoryTable
 from strata.streaming.refresh import run_triggered
 from strata.streaming.upsert import Scd1Table
 
@@ -99,7 +100,13 @@ def prepare(spark: SparkSession, lake: Lake) -> None:
 
 
 def upsert_target(spark: SparkSession, spec: TableSpec, lake: Lake) -> Scd1Table:
-    return Scd1Table(spark, f"{lake.state(spec.name)}/scd1", spec.keys, spec.sequence, spec.tie_break)
+    return Scd1Table(spark, f"{lake.state(spec.name)}/scd1", spec.keys, spec.sequence, spec.tie_break, spec.deleted,
+                     spec.keep_states, spec.change_feed)
+
+
+def history_target(spark: SparkSession, spec: TableSpec, lake: Lake) -> HistoryTable:
+    return HistoryTable(spark, f"{lake.state(spec.name)}/scd2", spec.keys, spec.sequence, spec.tie_break or (),
+                        spec.keep_states, spec.change_feed)
 
 
 def raw_layer(spark: SparkSession, spec: TableSpec, lake: Lake, source: LandingSource) -> DataFrame:
@@ -119,10 +126,17 @@ def raw_layer(spark: SparkSession, spec: TableSpec, lake: Lake, source: LandingS
 
 
 def upsert_layer(spark: SparkSession, spec: TableSpec, lake: Lake, raw: DataFrame,
-                 after_write: Callable[[int], None] | None = None) -> int:
+                 after_write: Callable[[int], None] | None = None, run_id: str | None = None) -> int:
     """Apply the raw stream to ``scd1_<t>`` as one triggered run; returns the batches applied."""
     target = upsert_target(spark, spec, lake)
-    return run_triggered(raw, target, f"{lake.state(spec.name)}/checkpoint", after_write=after_write)
+    return run_triggered(raw, target, f"{lake.state(spec.name)}/checkpoint", after_write=after_write, run_id=run_id)
+
+
+def history_layer(spark: SparkSession, spec: TableSpec, lake: Lake, raw: DataFrame, run_id: str | None = None) -> int:
+    """Apply the raw stream to ``scd2_<t>``, the table's history beside its current state, with progress of
+    its own; returns the batches applied."""
+    target = history_target(spark, spec, lake)
+    return run_triggered(raw, target, f"{lake.state(spec.name)}/history_checkpoint", run_id=run_id)
 
 
 def current_state(spark: SparkSession, spec: TableSpec, lake: Lake) -> DataFrame:
@@ -176,7 +190,7 @@ def refresh_table(spark: SparkSession, spec: TableSpec, lake: Lake, source: Land
     """One refresh of one table through every layer; logs and returns the check counts."""
     prepare(spark, lake)
     raw = raw_layer(spark, spec, lake, source)
-    upsert_layer(spark, spec, lake, raw, after_write)
+    upsert_layer(spark, spec, lake, raw, after_write, run.run_id)
     counts = bronze_layer(spark, spec, lake)
     counts += silver_layer(spark, spec, lake)
     log_checks(spark, spec, lake, run, counts)
@@ -210,6 +224,8 @@ __all__ = [
     "Refresh",
     "bronze_layer",
     "current_state",
+    "history_layer",
+    "history_target",
     "log_checks",
     "logged_checks",
     "raw_layer",

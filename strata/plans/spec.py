@@ -18,8 +18,11 @@ class TableSpec:
 
     ``keys`` is the primary key (checked, never enforced), ``sequence`` orders the versions of a
     key and ``tie_break`` decides between versions with an equal sequence (greater wins, in
-    order). ``raw_transform``, ``bronze_transform`` and ``silver_transform`` let a table supply
-    its own logic for a layer: each receives the layer's input and returns what the layer stores.
+    order). ``deleted`` is a condition (SQL) on versions that delete their key. ``keep_states`` is how many
+    states of the upsert target stay in storage; with ``change_feed`` each run also records the rows it changed.
+    ``raw_transform``, ``bronze_transform`` and ``silver_transform`` let a table supply its own logic for a
+    layer: each receives the layer's input and returns the rows to go on with. Lineage and ``row_count``
+    are the flow's: a raw transform gets rows with ``file_name``, and bronze and silver rows are counted afterwards.
     """
 
     name: str
@@ -29,6 +32,9 @@ class TableSpec:
     file_format: str = "parquet"
     pipeline_id: str | None = None
     landing_table: str | None = None
+    deleted: str | None = None
+    keep_states: int = 2
+    change_feed: bool = False
     raw_transform: Transform | None = field(default=None, compare=False)
     bronze_transform: Transform | None = field(default=None, compare=False)
     silver_transform: Transform | None = field(default=None, compare=False)

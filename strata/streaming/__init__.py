@@ -1,6 +1,8 @@
-"""Incremental processing with Structured Streaming: the type 1 upsert and triggered runs."""
+"""Incremental processing with Structured Streaming: tables kept by a stream, and triggered runs."""
 
+from strata.streaming.history import HistoryTable
 from strata.streaming.refresh import run_triggered, run_triggered_append
-from strata.streaming.upsert import Scd1Table, merge_latest, merge_winners
+from strata.streaming.totals import TotalsTable
+from strata.streaming.upsert import Scd1Table, merge_latest
 
-__all__ = ["Scd1Table", "merge_latest", "merge_winners", "run_triggered", "run_triggered_append"]
+__all__ = ["HistoryTable", "Scd1Table", "TotalsTable", "merge_latest", "run_triggered", "run_triggered_append"]

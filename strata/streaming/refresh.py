@@ -7,17 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from strata.sources import fs
-from strata.streaming.upsert import Scd1Table
+from strata.streaming.staged import StagedTable
 
 
-def run_triggered(stream: DataFrame, target: Scd1Table, checkpoint: str, name: str | None = None,
-                  after_write: Callable[[int], None] | None = None) -> int:
+def run_triggered(stream: DataFrame, target: StagedTable, checkpoint: str, name: str | None = None,
+                  after_write: Callable[[int], None] | None = None, run_id: str | None = None) -> int:
     """Run the stream into ``target`` until everything available now is applied, then stop.
 
     Progress is kept in ``checkpoint``: the next run reads only files that arrived since. Returns
     the number of micro-batches this run applied (0 when nothing new arrived). A failure inside a
     batch stops the run with an error and leaves the target as it was; the next run replays that
-    batch and publishes it with all others that were written.
+    batch and publishes it with all others that were written. ``run_id`` names this run in the
+    target's states and its change feed.
     """
     if not fs.exists(target.spark, f"{checkpoint}/commits") and (target.versions() or target.batches()):
         raise RuntimeError(
@@ -37,7 +38,7 @@ def run_triggered(stream: DataFrame, target: Scd1Table, checkpoint: str, name: s
     if name:
         writer = writer.queryName(name)
     writer.start().awaitTermination()
-    target.publish()
+    target.publish(run_id)
     return len(applied)
 
 

@@ -1,35 +1,15 @@
-"""Type 1 slowly changing dimension kept by a stream: the latest row per key, no history.
-
-Each micro-batch writes only its winners, one row per key, to a folder named for its id::
-
-    <path>/changes/batch=000000000007/
-
-When a run has ended without error, the winners of all its batches are merged into the target at
-once and written as a new complete snapshot, which readers see from then on::
-
-    <path>/versions/batch=000000000007/   (holds everything up to batch 7; _SUCCESS once complete)
-
-A failed run publishes nothing. Its batches stay, the next run replays the one that was not
-committed, and publishes them with its own. Replaying a batch writes the same winners again, so a stop
-at any point loses nothing and applies nothing twice. The stream checkpoint and the folders belong
-together: a fresh checkpoint would restart the batch ids, so it is refused while any exist.
-"""
+"""Type 1 slowly changing dimension kept by a stream: the latest row per key, no history."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.keys import null_safe_equal, require_keys
-from strata.operators.changes import latest_per_key, resolve_tie_break
-from strata.sources import fs
-
-_PREFIX = "batch="
-_HELD = "__held"
+from strata.operators.changes import latest_per_key, resolve_tie_break, version_rank
+from strata.streaming.staged import BEFORE, CHANGE, HELD, StagedTable, aligned
 
 
 def merge_latest(current: DataFrame | None, changes: DataFrame, keys: Sequence[str], sequence: str,
@@ -38,104 +18,73 @@ def merge_latest(current: DataFrame | None, changes: DataFrame, keys: Sequence[s
     target's row and the changes, the whole row replaced."""
     keys = require_keys(keys)
     tie = resolve_tie_break(changes, keys, sequence, tie_break)
-    return merge_winners(current, latest_per_key(changes, keys, sequence, tie), keys, sequence, tie)
+    changed = outranking(current, latest_per_key(changes, keys, sequence, tie), keys, sequence, tie)
+    return replace_rows(current, changed.drop(CHANGE, BEFORE), keys)
 
 
-def merge_winners(current: DataFrame | None, best: DataFrame, keys: Sequence[str], sequence: str,
-                  tie_break: Sequence[str]) -> DataFrame:
-    """Merge ``best``, already one row per key, into ``current``.
+def outranking(current: DataFrame | None, best: DataFrame, keys: Sequence[str], sequence: str,
+               tie_break: Sequence[str], deleted: str | None = None) -> DataFrame:
+    """The rows of ``best``, one per key, that replace a row of ``current`` or have a new key.
 
-    Only keys present in ``best`` are re-ranked. The target is split by a null-safe semi join
-    and anti join on those keys; when the changed keys are small, adaptive execution turns both
-    joins into broadcast joins at run time and the target is never shuffled. A version replaces
-    the target row only when it ranks strictly higher: on a full tie the target's row stays.
+    A version replaces the target's row only when it ranks strictly higher: on a full tie the
+    target's row stays. ``deleted`` is a condition that marks deletes among the rows. The target is
+    first cut down to the keys of ``best``; when these are few, adaptive execution broadcasts them
+    and the target is never shuffled.
     """
+    gone = F.coalesce(F.expr(deleted), F.lit(False)) if deleted else F.lit(False)
     if current is None:
-        return best
-    keys = require_keys(keys)
-    order = list(best.columns) + [c for c in current.columns if c not in best.columns]
-    changed = best.select(*keys)
-    untouched = current.join(changed, null_safe_equal(current, changed, keys), "left_anti")
-    touched = current.join(changed, null_safe_equal(current, changed, keys), "left_semi")
-    candidates = touched.withColumn(_HELD, F.lit(1)).unionByName(
-        best.withColumn(_HELD, F.lit(0)), allowMissingColumns=True
+        change = F.when(~gone, "insert")
+        return best.select("*", change.alias(CHANGE), F.when(F.lit(False), F.struct(*best.columns)).alias(BEFORE))
+    best, current = aligned(best, current), aligned(current, best)
+    touched = current.join(best.select(*keys), null_safe_equal(current, best, keys), "left_semi")
+    before = touched.select(
+        *[F.col(k).alias(f"__key{i}") for i, k in enumerate(keys)], gone.alias("__was_gone"),
+        version_rank(sequence, tie_break).alias("__rank"), F.struct(*best.columns).alias(BEFORE),
     )
-    reranked = latest_per_key(candidates, keys, sequence, [*tie_break, _HELD]).drop(_HELD)
-    return untouched.unionByName(reranked, allowMissingColumns=True).select(*order)
+    same_key = [F.col(k).eqNullSafe(F.col(f"__key{i}")) for i, k in enumerate(keys)]
+    change = F.when(gone, F.when(~F.col("__was_gone"), "delete")).when(F.coalesce("__was_gone", F.lit(True)), "insert").otherwise("update")
+    return best.join(before, same_key, "left").where(
+        F.col("__rank").isNull() | (version_rank(sequence, tie_break) > F.col("__rank"))
+    ).select(*best.columns, change.alias(CHANGE), BEFORE)
 
 
-class Scd1Table:
-    """A type 1 target stored under ``path``."""
+def replace_rows(current: DataFrame | None, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``current`` with the rows of ``changed`` in place of those with the same keys."""
+    if current is None:
+        return changed
+    untouched = current.join(changed.select(*keys), null_safe_equal(current, changed, keys), "left_anti")
+    return changed.unionByName(untouched, allowMissingColumns=True)
+
+
+class Scd1Table(StagedTable):
+    """A type 1 target stored under ``path``.
+
+    ``deleted`` is a condition (SQL) on a version that deletes its key. Readers don't see such keys,
+    but the state keeps the delete with its sequence value, so that an older version that arrives
+    later doesn't bring the key back.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], sequence: str,
-                 tie_break: Sequence[str] | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
+                 tie_break: Sequence[str] | None = None, deleted: str | None = None, keep: int = 2, feed: bool = False):
+        super().__init__(spark, path, keep, feed)
         self.keys = require_keys(keys)
         self.sequence = sequence
         self.tie_break = list(tie_break) if tie_break is not None else None
-        self._made: set[str] = set()
-
-    def version_path(self, batch_id: int) -> str:
-        return f"{self.path}/versions/{_PREFIX}{batch_id:012d}"
-
-    def changes_path(self, batch_id: int) -> str:
-        return f"{self.path}/changes/{_PREFIX}{batch_id:012d}"
+        self.deleted = deleted
 
-    def _complete(self, kind: str) -> list[int]:
-        names = fs.complete_children(self.spark, f"{self.path}/{kind}", _PREFIX)
-        return sorted(int(name[len(_PREFIX):]) for name in names)
+    def reduced(self, batch: DataFrame) -> DataFrame:
+        return latest_per_key(batch, self.keys, self.sequence, resolve_tie_break(batch, self.keys, self.sequence, self.tie_break))
 
-    def versions(self) -> list[int]:
-        """Ids of the complete snapshots, oldest first."""
-        return self._complete("versions")
+    def changes(self, current: DataFrame | None, staged: DataFrame) -> DataFrame:
+        tie = resolve_tie_break(staged.drop(HELD), self.keys, self.sequence, self.tie_break)
+        best = latest_per_key(staged, self.keys, self.sequence, [*tie, HELD]).drop(HELD)
+        return outranking(current, best, self.keys, self.sequence, tie, self.deleted)
 
-    def batches(self) -> list[int]:
-        """Ids of the batches whose winners are written, oldest first."""
-        return self._complete("changes")
+    def merged(self, current: DataFrame | None, changed: DataFrame) -> DataFrame:
+        return replace_rows(current, changed, self.keys)
 
     def read(self) -> DataFrame | None:
-        """The newest complete snapshot, or None before the first."""
-        versions = self.versions()
-        return self.spark.read.parquet(self.version_path(versions[-1])) if versions else None
-
-    def stage(self, changes: DataFrame, batch_id: int) -> None:
-        """Write the winners of one batch of changes; readers don't see them yet."""
-        tie = resolve_tie_break(changes, self.keys, self.sequence, self.tie_break)
-        best = latest_per_key(changes, self.keys, self.sequence, tie)
-        best.write.mode("overwrite").parquet(self.changes_path(batch_id))
-        self._made.add(self.changes_path(batch_id))
-
-    def publish(self) -> None:
-        """Merge the winners of all batches since the newest snapshot into a new one.
-
-        Afterwards the snapshots and batches it replaces are removed, as far as this object wrote
-        them."""
-        versions = self.versions()
-        batches = [b for b in self.batches() if not versions or b > versions[-1]]
-        if not batches:
-            return
-        # On a full tie the earlier batch wins, as if each had been merged on its own.
-        staged = [self.spark.read.parquet(self.changes_path(b)).withColumn(_HELD, F.lit(-b)) for b in batches]
-        changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), staged)
-        tie = resolve_tie_break(changes.drop(_HELD), self.keys, self.sequence, self.tie_break)
-        best = latest_per_key(changes, self.keys, self.sequence, [*tie, _HELD]).drop(_HELD)
-        best = best.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            merged = merge_winners(self.read(), best, self.keys, self.sequence, tie)
-            merged.write.mode("overwrite").parquet(self.version_path(batches[-1]))
-        finally:
-            best.unpersist()
-        for path in self._made:
-            fs.delete(self.spark, path)
-        self._made = {self.version_path(batches[-1])}
-
-    def batch_writer(self, after_write: Callable[[int], None] | None = None
-                     ) -> Callable[[DataFrame, int], None]:
-        """A ``foreachBatch`` function that stages each micro-batch; ``after_write`` runs after its
-        winners are written and before the stream records the batch as done."""
-        def write(batch: DataFrame, batch_id: int) -> None:
-            self.stage(batch, batch_id)
-            if after_write is not None:
-                after_write(batch_id)
-        return write
+        state = self.state()
+        if state is None or self.deleted is None:
+            return state
+        return state.where(~F.coalesce(F.expr(self.deleted), F.lit(False)))

@@ -119,7 +119,7 @@ def test_a_failed_run_stays_invisible_and_old_snapshots_go(spark, zone):
     for i in range(4):
         _land(spark, zone, f"{i}.parquet", _rows((1, i, i, f"v{i}")))
         run_triggered(_raw(spark, zone), target, checkpoint)
-        assert len(target.versions()) == 1 and target.batches() == []
+        assert target.versions() == [i - 1, i][i == 0:] and target.batches() == []
 
     def stop(batch_id):
         raise RuntimeError("stopped before the commit")
