@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.lineage import LINEAGE_MARKER, lineage_name, source_file_path
@@ -48,9 +52,25 @@ def landing_options(file_format: str) -> dict[str, str]:
     return dict(FORMAT_OPTIONS[file_format])
 
 
+def file_schemas(spark: SparkSession, paths: Sequence[str], file_format: str = "parquet") -> list[T.StructType]:
+    """The own schema of each file. Each takes a short job that reads one footer, so several run at once."""
+    def schema(path: str) -> T.StructType:
+        return spark.read.format(file_format).options(**landing_options(file_format)).load(path).schema
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        return list(pool.map(schema, paths))
+
+
+def _has_decimals(data_type: T.DataType) -> bool:
+    return "decimal(" in data_type.simpleString()
+
+
 def infer_schema(spark: SparkSession, path: str | Sequence[str], file_format: str = "parquet") -> T.StructType | None:
     """Schema of the files under ``path`` (a folder, or a list of files), merged over all of
     them; None when there are none. Conflicting types between files raise ``SchemaChangeError``.
+
+    Spark merges decimals of different precision without a word, so files with decimals are also
+    compared one by one.
     """
     paths = [path] if isinstance(path, str) else list(path)
     if not paths or (isinstance(path, str) and not fs.exists(spark, path)):
@@ -61,7 +81,8 @@ def infer_schema(spark: SparkSession, path: str | Sequence[str], file_format: st
     if file_format in ("json", "csv"):
         reader = reader.option("inferSchema", "true")
     try:
-        schema = reader.load(paths[0] if len(paths) == 1 else paths).schema
+        files = reader.load(paths[0] if len(paths) == 1 else paths)
+        schema = files.schema
     except AnalysisException as e:
         if "UNABLE_TO_INFER_SCHEMA" in str(e) or "Unable to infer schema" in str(e):
             return None
@@ -72,6 +93,11 @@ def infer_schema(spark: SparkSession, path: str | Sequence[str], file_format: st
         if "merg" in str(e).lower() or "incompatible" in str(e).lower():
             raise SchemaChangeError(f"landing files under {path} disagree on a column type: {e}") from e
         raise
+    if file_format not in TEXT_FORMATS and _has_decimals(schema):
+        merged = None
+        # Spark reports the files of a folder as URIs, with special characters encoded.
+        for own in file_schemas(spark, [unquote(f) for f in files.inputFiles()], file_format):
+            merged = merge_schema(merged, own)
     return schema if schema.fields else None
 
 
@@ -116,10 +142,15 @@ class SchemaStore:
 
     Each batch of new files gives a numbered version: the schema after it, and the list of these
     files. A version counts once it is complete, so a reader never sees a half-written schema and a
-    file with a changed type stays new. The location must lie outside the landing folder, or the
+    file with a changed type stays new. Every ``LISTS``-th version lists all files so far, so that no
+    run has to read more lists than that. The location must lie outside the landing folder, or the
     stream would read it as data.
     """
 
+    LISTS = 10
+    #: Files whose schemas are merged at once, which bounds what the driver holds.
+    GROUP = 1000
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
@@ -137,31 +168,48 @@ class SchemaStore:
             return None
         return T.StructType.fromJson(json.loads(fs.read_text(self.spark, f"{self._version_path(versions[-1])}/schema.json")))
 
-    def _new_files(self, landing_path: str, versions: Sequence[int]) -> DataFrame:
+    def _lists(self, versions: Sequence[int]) -> list[str]:
+        """The lists that together hold every file inspected so far."""
+        first = max((i for i, v in enumerate(versions) if v % self.LISTS == 0), default=0)
+        return [f"{self._version_path(v)}/files" for v in versions[first:]]
+
+    def _files(self, *lists: str) -> DataFrame:
+        return self.spark.read.schema("path string, is_new boolean").parquet(*lists)
+
+    def _listed(self, landing_path: str, versions: Sequence[int], full: bool) -> DataFrame:
+        """``path, is_new`` of the files that arrived since the last version, or of all with ``full``."""
         # Listing through the binary-file source reads no file content, only paths.
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_path).select("path")
         if not versions:
-            return files
-        inspected = self.spark.read.schema("path string").parquet(*[f"{self._version_path(v)}/files" for v in versions])
-        return files.join(inspected, "path", "left_anti")
+            return files.withColumn("is_new", F.lit(True))
+        inspected = self._files(*self._lists(versions)).select("path")
+        new = files.join(inspected, "path", "left_anti").withColumn("is_new", F.lit(True))
+        return new.unionByName(inspected.withColumn("is_new", F.lit(False))) if full else new
+
+    def _new_files(self, version: str) -> Iterator[list[str]]:
+        new = self._files(f"{version}/files").where("is_new").select("path")
+        for group in batched(new.toLocalIterator(), self.GROUP):
+            yield [r["path"] for r in group]
 
     def evolve(self, landing_path: str, file_format: str = "parquet",
                order: Sequence[str] | None = None) -> T.StructType:
         """Merge the schema of files that arrived since the last call into the kept one, and keep the
         result. Files seen before are not read again. An empty landing zone with no kept schema is
         an error."""
-        versions, kept = self._versions(), self.load()
-        seen = None
+        versions, merged = self._versions(), self.load()
+        changed = False
         if fs.exists(self.spark, landing_path):
-            version = self._version_path(versions[-1] + 1 if versions else 0)
-            self._new_files(landing_path, versions).write.mode("overwrite").parquet(f"{version}/files")
-            # The reader takes its files as a list; it is as long as what arrived since the last call.
-            new = [r["path"] for r in self.spark.read.schema("path string").parquet(f"{version}/files").collect()]
-            seen = infer_schema(self.spark, new, file_format)
-        if kept is None and seen is None:
+            number = versions[-1] + 1 if versions else 0
+            version = self._version_path(number)
+            self._listed(landing_path, versions, number % self.LISTS == 0).write.mode("overwrite").parquet(f"{version}/files")
+            for group in self._new_files(version):
+                seen = infer_schema(self.spark, group, file_format)
+                if seen is not None:
+                    merged = merge_schema(merged, seen, order, typed=file_format not in TEXT_FORMATS)
+                    changed = True
+        if merged is None:
             raise ValueError(f"no landing files under {landing_path} and no kept schema at {self.location}")
-        merged = merge_schema(kept, seen, order, typed=file_format not in TEXT_FORMATS)
-        if seen is not None:
+        if changed:
             fs.write_text(self.spark, f"{version}/schema.json", merged.json())
             fs.write_text(self.spark, f"{version}/_SUCCESS", "")
         return merged
@@ -188,8 +236,7 @@ def read_landing_batch(spark: SparkSession, path: str, file_format: str = "parqu
     """All files under ``path`` at once; with ``merge`` the schemas of all files are combined
     (older files read NULL in newer columns) and a changed type raises ``SchemaChangeError``.
 
-    Columns also in ``expected`` must have the type they have there; those in no file aren't added. Without it, decimals of
-    different precision are read with the widest one."""
+    Columns also in ``expected`` must have the type they have there; those in no file aren't added."""
     if schema is None and merge:
         seen = infer_schema(spark, path, file_format)
         if expected and seen:

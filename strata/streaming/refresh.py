@@ -11,14 +11,15 @@ from strata.streaming.staged import StagedTable
 
 
 def run_triggered(stream: DataFrame, target: StagedTable, checkpoint: str, name: str | None = None,
-                  after_write: Callable[[int], None] | None = None, run_id: str | None = None) -> int:
+                  after_write: Callable[[int], None] | None = None, run_id: str | None = None,
+                  prepare: Callable[[DataFrame], DataFrame] | None = None) -> int:
     """Run the stream into ``target`` until everything available now is applied, then stop.
 
     Progress is kept in ``checkpoint``: the next run reads only files that arrived since. Returns
     the number of micro-batches this run applied (0 when nothing new arrived). A failure inside a
     batch stops the run with an error and leaves the target as it was; the next run replays that
     batch and publishes it with all others that were written. ``run_id`` names this run in the
-    target's states and its change feed.
+    target's states and its change feed. ``prepare`` turns a micro-batch into the rows to apply.
     """
     if not fs.exists(target.spark, f"{checkpoint}/commits") and (target.versions() or target.batches()):
         raise RuntimeError(
@@ -32,7 +33,10 @@ def run_triggered(stream: DataFrame, target: StagedTable, checkpoint: str, name:
             after_write(batch_id)
         applied.append(batch_id)
 
-    writer = stream.writeStream.foreachBatch(target.batch_writer(written)).option(
+    apply = target.batch_writer(written)
+    writer = stream.writeStream.foreachBatch(
+        (lambda batch, batch_id: apply(prepare(batch), batch_id)) if prepare else apply
+    ).option(
         "checkpointLocation", checkpoint
     ).trigger(availableNow=True)
     if name:
@@ -53,3 +57,14 @@ def run_triggered_append(stream: DataFrame, path: str, checkpoint: str, name: st
     if name:
         writer = writer.queryName(name)
     writer.start().awaitTermination()
+
+
+def run_triggered_batches(stream: DataFrame, path: str, checkpoint: str, prepare: Callable[[DataFrame], DataFrame]) -> None:
+    """Write ``prepare`` of each micro-batch available now to a folder of its own under ``path``, then stop.
+
+    A replayed batch replaces its folder, so every row is there once. Read ``path`` with
+    ``recursiveFileLookup``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        prepare(batch).write.mode("overwrite").parquet(f"{path}/batch-{batch_id:012d}")
+
+    stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()

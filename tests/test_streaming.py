@@ -3,6 +3,7 @@ each on a small landing zone the test writes itself."""
 
 import datetime as dt
 import decimal
+import json
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,6 +20,7 @@ from strata.sources.landing import (
     read_landing_stream,
     with_lineage,
 )
+from strata.sources.rescue import new_file_stream, rescuer
 from strata.sources.tables import (
     ensure_schema,
     register_staging_view,
@@ -187,6 +189,51 @@ def test_changed_decimals_are_refused_and_new_struct_fields_taken(spark, zone):
         read_landing_batch(spark, f"{zone}/landing", expected=kept)
 
 
+@pytest.mark.parametrize("types", [("decimal(18,2)", "decimal(10,2)"), ("decimal(10,2)", "decimal(18,2)"),
+                                   ("struct<a:decimal(9,1)>", "struct<a:decimal(8,1)>")])
+def test_decimals_that_differ_between_new_files_are_refused(spark, zone, types):
+    """Spark itself would merge them into the wider type."""
+    for i, data_type in enumerate(types):
+        _land(spark, zone, f"{i}.parquet", [(None,)], f"d {data_type}")
+    with pytest.raises(SchemaChangeError):
+        read_landing_batch(spark, f"{zone}/landing")
+    with pytest.raises(SchemaChangeError):
+        SchemaStore(spark, f"{zone}/schema").evolve(f"{zone}/landing")
+
+
+def test_schema_store_reads_a_bounded_number_of_lists(spark, zone, monkeypatch):
+    monkeypatch.setattr(SchemaStore, "LISTS", 3)
+    monkeypatch.setattr(SchemaStore, "GROUP", 2)
+    store = SchemaStore(spark, f"{zone}/schema")
+    for run in range(8):
+        for i in range(3 if run == 4 else 1):
+            staged = _land(spark, zone, f"{run}-{i}.parquet", [(1, "x")], f"id bigint, c{run} string")
+        assert f"c{run}" in store.evolve(f"{zone}/landing").names
+        fs.write_text(spark, staged, "no Parquet file any more, so reading it again would fail")
+        assert len(store._lists(store._versions())) <= 3
+    assert len(store.load().names) == 9
+
+
+def test_rescue_mode_refuses_no_file_and_loses_no_value(spark, zone):
+    kept = spark.createDataFrame([], "id bigint, d decimal(18,2), at timestamp, gone string").schema
+    at = dt.datetime(2024, 3, 1, 1, 2, 3, 456789, tzinfo=dt.timezone.utc)
+    # Made-up values that are hard to keep exactly as JSON.
+    _land(spark, zone, "a.parquet", [(1, decimal.Decimal("1.50"), at)], "id bigint, d decimal(18,2), at timestamp")
+    _land(spark, zone, "b.parquet", [(2, "1,50 \"Zoë\"\n", (at, [1, None]))], "id bigint, d string, new struct<t:timestamp,l:array<int>>")
+    _land(spark, zone, "c.parquet", [("3", None, None)], "id string, d decimal(10,2), `odd name` int")
+    _land(spark, zone, "d.parquet", [(4, "{}")], "id bigint, _rescued_data string")
+    target, checkpoint = _target(spark, zone), f"{zone}/rescue-checkpoint"
+    target.sequence, target.tie_break = "at", ["d", "_rescued_data"]
+    assert run_triggered(new_file_stream(spark, f"{zone}/landing"), target, checkpoint, prepare=rescuer(kept)) == 1
+    rows = {r["id"]: r for r in target.read().collect()}
+    assert len(rows) == 4 and target.read().columns == ["id", "d", "at", "gone", "_rescued_data"]
+    assert (rows[1]["d"], rows[1]["_rescued_data"], rows[4]["_rescued_data"]) == (decimal.Decimal("1.50"), None, "{}")
+    saved = json.loads(rows[2]["_rescued_data"])
+    assert saved["d"] == "1,50 \"Zoë\"\n" and dt.datetime.fromisoformat(saved["new"]["t"]) == at and saved["new"]["l"] == [1, None]
+    assert json.loads(rows[None]["_rescued_data"]) == {"id": "3"}
+    assert run_triggered(new_file_stream(spark, f"{zone}/landing"), target, checkpoint, prepare=rescuer(kept)) == 0
+
+
 def test_expected_columns_that_no_file_has_are_not_added(spark, zone):
     _land(spark, zone, "a.parquet", [(1,)], "id bigint")
     _land(spark, zone, "b.parquet", [(2, "x")], "id bigint, late string")
