@@ -83,7 +83,7 @@ class StagedTable:
         fs.write_text(self.spark, f"{folder}/_id-{number:012d}", label)
 
     def _emptied(self, folder: str) -> None:
-        self.spark.createDataFrame([], "emptied int").write.mode("overwrite").parquet(folder)
+        self.spark.range(0, 0, 1, 1).write.mode("overwrite").parquet(folder)
 
     def versions(self) -> list[int]:
         """Ids of the stored states, oldest first: the last batch that each holds."""
