@@ -3,7 +3,8 @@
 Sequential covering learns an ordered list of rules, each a conjunction of thresholds on text
 statistics ("symbols per character above 0.08 and words below 900"). A rule is grown on one part
 of the labelled sample, pruned on the other, and kept only if it is precise there; the documents
-it covers leave the sample before the next rule is grown. The list becomes one Spark conditional
+it covers leave the sample before the next rule is grown. A rule that isn't precise is dropped, and the next one
+starts from another condition. The list becomes one Spark conditional
 expression, so that applying it costs a few comparisons per document.
 """
 
@@ -25,6 +26,8 @@ SYMBOLS = "#*$%&|<>"
 STATISTICS = (
     "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_upper_words", "n_marks", "n_digits",
 )
+#: Documents that fail before any learned rule is asked.
+BASE_LIMITS = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 #: The measures that rules compare with thresholds, as SQL over the statistics.
 MEASURES = {
     "words": "n_words",
@@ -108,8 +111,9 @@ def _precision(covered: np.ndarray, bad: np.ndarray) -> float:
     return float((covered & bad).sum() / (covered.sum() + 1))
 
 
-def _grow(table: pd.DataFrame, bad: np.ndarray, max_conditions: int) -> Rule:
-    """Add the condition of greatest information gain until only bad documents are covered."""
+def _grow(table: pd.DataFrame, bad: np.ndarray, max_conditions: int, failed: set[tuple[str, bool]]) -> Rule:
+    """Add the condition of greatest information gain until only bad documents are covered. The first
+    one is none of those that ``failed`` (measure, is above)."""
     rule, covered = Rule(()), np.ones(len(table), bool)
     while len(rule.conditions) < max_conditions and (covered & ~bad).any():
         base = np.log2((covered & bad).sum() / covered.sum())
@@ -118,6 +122,8 @@ def _grow(table: pd.DataFrame, bad: np.ndarray, max_conditions: int) -> Rule:
             values = table[name].to_numpy()
             for threshold in np.unique(np.quantile(values[covered], np.linspace(0.01, 0.99, 50))):
                 for above in (True, False):
+                    if not rule.conditions and (name, above) in failed:
+                        continue
                     now = covered & (values > threshold if above else values <= threshold)
                     hits = (now & bad).sum()
                     if hits and (gain := hits * (np.log2(hits / now.sum()) - base)) > best[0] + 1e-9:
@@ -143,8 +149,9 @@ def learn_rules(
     bad = sample["quality"].to_numpy() == 0
     tests = np.arange(len(sample)) % 3 == 2
     rules: list[Rule] = []
+    failed: set[tuple[str, bool]] = set()
     while len(rules) < max_rules and bad[~tests].any() and not bad[~tests].all():
-        grown = _grow(sample[~tests], bad[~tests], max_conditions)
+        grown = _grow(sample[~tests], bad[~tests], max_conditions, failed)
         prefixes = [Rule(grown.conditions[:n]) for n in range(1, len(grown.conditions) + 1)]
         if not prefixes:
             break
@@ -152,7 +159,8 @@ def learn_rules(
         covered = rule.covers(sample)
         held_out = covered[tests]
         if not held_out.any() or (held_out & bad[tests]).sum() < min_precision * held_out.sum():
-            break
+            failed.add(grown.conditions[0][:2])
+            continue
         rules.append(rule)
         sample, bad, tests = sample[~covered], bad[~covered], tests[~covered]
     return rules
@@ -161,8 +169,9 @@ def learn_rules(
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> pd.DataFrame:
     """Measures and label of at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
-    ``labels`` has ``doc_id`` and ``quality``; rows with a NULL in either are left out. The chosen
-    ids are few by that bound, so only their documents are measured.
+    ``labels`` has ``doc_id`` and ``quality``; rows with a NULL in either are left out, and so are documents that
+    fail the fixed limits anyway, which have nothing to teach the rules. The chosen ids are few by
+    that bound, so only their documents are measured.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
@@ -172,7 +181,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000)
         .withColumnRenamed("doc_id", "labelled_id")
     )
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled_id"))
-    table = rows.select("doc_id", "quality", text_statistics("text").alias("s")).select("doc_id", "quality", "s.*")
+    table = rows.select("doc_id", "quality", text_statistics("text").alias("s")).select("doc_id", "quality", "s.*").where(
+        f"NOT ({BASE_LIMITS})"
+    )
     measures = [F.expr(sql).cast("double").alias(name) for name, sql in MEASURES.items()]
     return (
         table.select("doc_id", "quality", *measures).toPandas()
@@ -191,5 +202,4 @@ def judged(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     verdict = F.when(F.col("base_failed"), False)
     for rule in rules:
         verdict = verdict.when(rule.expression(), False)
-    base = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
-    return measured(docs).withColumn("base_failed", base).withColumn("kept", verdict.otherwise(True))
+    return measured(docs).withColumn("base_failed", F.expr(BASE_LIMITS)).withColumn("kept", verdict.otherwise(True))

@@ -58,3 +58,25 @@ def test_thresholds_lie_midway_between_good_and_bad():
     rules = learn_rules(pd.DataFrame(rows))
     unseen = pd.DataFrame([dict.fromkeys(MEASURES, 1.0) | {"symbols_per_char": share} for share in (0.001, 0.05)])
     assert [any(rule.covers(unseen)[i] for rule in rules) for i in range(2)] == [False, True]
+
+
+def test_few_bad_labels_among_documents_that_fail_anyway_are_enough(spark):
+    """Sixty bad labels, of which half belong to documents that the fixed limits reject."""
+    rng = random.Random(11)
+    rows = [(i, prose(rng, rng.randint(60, 200)), "a") for i in range(400)]
+    rows[:60] = [(i, prose(rng, 20) if i % 2 else rows[i][1].replace(" ", " # "), "a") for i in range(60)]
+    docs = documents(spark, rows)
+    rules = learn_rules(labelled_sample(docs, spark.createDataFrame([(i, int(i >= 60)) for i in range(400)], "doc_id bigint, quality int")))
+    kept = {r["doc_id"]: r["kept"] for r in judged(docs, rules).select("doc_id", "kept").collect()}
+    assert rules and sum(kept[i] for i in range(60)) < 6 and sum(kept[i] for i in range(60, 400)) >= 0.9 * 340
+
+
+def test_a_rule_that_fails_makes_way_for_the_next():
+    """One measure tells good from bad on the growing part only; another one does everywhere."""
+    rows = []
+    for i in range(300):
+        bad = i % 5 == 0
+        rows.append(dict.fromkeys(MEASURES, 1.0) | {"quality": int(not bad), "words": 100.0 - 50 * (bad if i % 3 < 2 else i % 2),
+                                                    "marks_per_word": float(bad and i % 10 == 0)})
+    rules = learn_rules(pd.DataFrame(rows))
+    assert [r.conditions[0][0] for r in rules] == ["marks_per_word"]
