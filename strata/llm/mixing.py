@@ -23,6 +23,10 @@ from strata.llm.rows import SPACE_RUN, SPACES, packed, stored, unpacked
 
 #: Words of an output shard.
 SHARD_WORDS = 2_000_000
+#: Least words of a block. Smaller sources are one block, so that all their documents are there to choose from.
+BLOCK_WORDS = 20_000
+#: Documents of a block whose subsets are all tried to meet a target.
+LAST_CHOICE = 12
 
 
 def n_words(text: Column) -> Column:
@@ -112,8 +116,15 @@ def _block(row_key: Column, n_blocks: Column) -> Column:
 
 
 def _fitting(documents: Column, need: Column) -> Column:
-    """``keys`` of documents that together come near ``need`` words: largest first, each that still fits;
-    and the ``need`` that they leave."""
+    """``keys`` of documents that together come near ``need`` words, and the ``need`` that they leave, which
+    is below zero where going over comes nearer.
+
+    Largest first, each that still fits, until few are left; of these, the best of all subsets.
+    """
+    ordered = F.reverse(F.array_sort(documents))
+    n_large = F.greatest(F.size(documents) - LAST_CHOICE, F.lit(0))
+    few = F.slice(ordered, n_large + 1, F.lit(LAST_CHOICE))
+
     def take(state: Column, document: Column) -> Column:
         fits = document["size"] <= state["need"]
         return F.struct(
@@ -121,8 +132,21 @@ def _fitting(documents: Column, need: Column) -> Column:
             F.when(fits, F.concat(state["keys"], F.array(document["key"]))).otherwise(state["keys"]).alias("keys"),
         )
 
+    def with_best_subset(state: Column) -> Column:
+        # Document j takes part in the sums whose place has bit j.
+        sums = F.aggregate(
+            few, F.array(F.lit(0).cast("long")), lambda sums, d: F.concat(sums, F.transform(sums, lambda s: s + d["size"]))
+        )
+        left = F.transform(sums, lambda s, place: F.struct(
+            F.abs(state["need"] - s).alias("distance"), place.alias("place"), (state["need"] - s).alias("need")
+        ))
+        return F.transform(F.array(F.array_min(left)), lambda best: F.struct(
+            best["need"].alias("need"),
+            F.concat(state["keys"], F.transform(F.filter(few, lambda _, j: F.getbit(best["place"], j) == 1), lambda d: d["key"])).alias("keys"),
+        ))[0]
+
     start = F.struct(need.alias("need"), F.array().cast("array<bigint>").alias("keys"))
-    return F.aggregate(F.reverse(F.array_sort(documents)), start, take)
+    return F.aggregate(F.slice(ordered, F.lit(1), n_large), start, take, with_best_subset)
 
 
 def _filled_up(endings: DataFrame, in_blocks: DataFrame) -> DataFrame:
@@ -166,9 +190,10 @@ def draw(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, shard_words:
     document: the output shards that take it, one entry for each time it is taken.
 
     ``weights`` has ``source, weight`` with a positive weight for every source, NULL included. Sizes are
-    words. The words taken of a source come near its target: they miss it by less than the smallest
-    document that was left out of the last block and of those after it. Repeated rows are taken together. The result depends on
-    the rows only.
+    words. The words taken of a source come near its target: as near as any choice does where it has up to
+    ``LAST_CHOICE`` documents, and otherwise they fall short by less than the smallest document that was left out.
+    Repeated rows are taken together. NULL and empty texts have no words; they are taken with their
+    block. The result depends on the rows only.
     """
     rows = packed(docs, source="source", text="text").select(
         "document", "source", n_words(F.col("text")).alias("size"), F.xxhash64("document.doc_id", "text").alias("key")
@@ -177,7 +202,7 @@ def draw(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, shard_words:
     totals = sizes.groupBy("source").agg(F.sum("size").alias("size"))
     total = totals.agg(F.sum("size")).first()[0] or 0
     # Both the number of blocks and their size grow with the square root of the input.
-    block_words = 8 * sqrt(max(total, 1))
+    block_words = max(8 * sqrt(total), BLOCK_WORDS)
     weighted = totals.join(weights.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     sources = stored(

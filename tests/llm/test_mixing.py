@@ -1,4 +1,6 @@
+import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 from pyspark.sql import functions as F
 
@@ -74,3 +76,16 @@ def test_a_long_document_leaves_no_gap(spark):
     taken = sum(r["size"] * len(r["shards"]) for r in found if r["source"] == "a")
     target = next(r["target"] for r in found if r["source"] == "a")
     assert 0 <= target - taken < 50, (taken, target)
+
+
+def test_small_sources_come_as_near_as_any_choice_of_documents(spark):
+    rng = random.Random(9)
+    rows = [(i, f"{i} " + "word " * (rng.choice([40, 150, 700]) + rng.randint(0, 60)), f"s{i % 12:02}") for i in range(96)]
+    docs = documents(spark, rows)
+    found = draw(docs, cyclic_weights(docs)).select("document.source", "size", "source_size", "target", "shards").collect()
+    for source in {r["source"] for r in found}:
+        own = [r for r in found if r["source"] == source]
+        target, size = own[0]["target"], own[0]["source_size"]
+        rest = target - target // size * size
+        best = min(abs(rest - sum(s)) for n in range(len(own) + 1) for s in combinations([r["size"] for r in own], n))
+        assert abs(abs(target - sum(r["size"] * len(r["shards"]) for r in own)) - best) < 1

@@ -37,7 +37,7 @@ def test_rules_find_bad_documents_they_were_not_trained_on(spark):
     rows = []
     for i in range(900):
         text = prose(rng, rng.randint(60, 200))
-        rows.append((i, text.replace(" ", " | $ ") if i % 3 == 0 else text, "a"))
+        rows.append((i, text.replace(" ", " $|") if i % 3 == 0 else text, "a"))
     docs = documents(spark, rows)
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(600)] + [(None, 1), (5, None)], "doc_id bigint, quality int")
     rules = learn_rules(labelled_sample(docs, labels))
@@ -64,7 +64,7 @@ def test_few_bad_labels_among_documents_that_fail_anyway_are_enough(spark):
     """Sixty bad labels, of which half belong to documents that the fixed limits reject."""
     rng = random.Random(11)
     rows = [(i, prose(rng, rng.randint(60, 200)), "a") for i in range(400)]
-    rows[:60] = [(i, prose(rng, 20) if i % 2 else rows[i][1].replace(" ", " # "), "a") for i in range(60)]
+    rows[:60] = [(i, prose(rng, 20) if i % 2 else rows[i][1].replace(" ", " #"), "a") for i in range(60)]
     docs = documents(spark, rows)
     rules = learn_rules(labelled_sample(docs, spark.createDataFrame([(i, int(i >= 60)) for i in range(400)], "doc_id bigint, quality int")))
     kept = {r["doc_id"]: r["kept"] for r in judged(docs, rules).select("doc_id", "kept").collect()}
