@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.jobs.tables import read_table
+from strata.operators.change_points import change_points
 from strata.operators.monitoring import (
     explode_expectations,
     filter_event_type,
@@ -198,6 +199,40 @@ SELECT dataset, expectation, execution_date, p::BIGINT, f::BIGINT, f / nullif(p
 """
 
 
+def check_change_points(spark: SparkSession, tables_dir: str, pipelines: Sequence[str] = MONITORED_PIPELINES) -> DataFrame:
+    """Per dataset and check, the day on which its failing share shifted for good, and whether that is
+    more than daily noise."""
+    daily = _check_items(spark, tables_dir, pipelines).groupBy("dataset", F.col("name").alias("expectation"), "execution_date").agg(
+        F.sum("passed_records").alias("passed"), F.sum("failed_records").alias("failed")
+    )
+    share = F.try_divide("failed", F.col("passed") + F.col("failed"))
+    found = change_points(daily.withColumn("share", share).where("share IS NOT NULL"), ["dataset", "expectation"], "execution_date", "share")
+    return found.select(
+        "dataset", "expectation", F.col("n").cast("int").alias("days"), F.col("change_at").alias("change_date"), F.col("before").alias("share_before"),
+        F.col("after").alias("share_after"), "p_value", (F.col("p_value") < 0.05).alias("shifted"),
+    )
+
+
+CHECK_CHANGE_POINTS_SQL = _ITEMS_SQL + """
+, daily AS (
+  SELECT dataset, name AS expectation, execution_date, sum(failed_records) / nullif(sum(passed_records) + sum(failed_records), 0) AS x
+  FROM flat GROUP BY ALL
+), s AS (
+  SELECT *, dense_rank() OVER (ORDER BY dataset, expectation) AS g, row_number() OVER w AS i, count(*) OVER (PARTITION BY dataset, expectation) AS n
+  FROM daily WHERE x IS NOT NULL WINDOW w AS (PARTITION BY dataset, expectation ORDER BY execution_date)
+), u AS (
+  SELECT a.g, t.i AS t, abs(sum(sign(b.x - a.x))) AS u
+  FROM s t JOIN s a ON a.g = t.g AND a.i <= t.i JOIN s b ON b.g = t.g AND b.i > t.i GROUP BY ALL
+), k AS (
+  SELECT g, u AS k, t FROM u QUALIFY row_number() OVER (PARTITION BY g ORDER BY u DESC, t) = 1
+)
+SELECT dataset, expectation, n::INTEGER AS days, min(execution_date) FILTER (i = t + 1) AS change_date, avg(x) FILTER (i <= t) AS share_before,
+       avg(x) FILTER (i > t) AS share_after, least(1, 2 * exp(-6 * k * k / (n ** 3 + n ** 2))) AS p_value,
+       least(1, 2 * exp(-6 * k * k / (n ** 3 + n ** 2))) < 0.05 AS shifted
+FROM s JOIN k USING (g) GROUP BY dataset, expectation, n, k
+"""
+
+
 def run_quality_report(spark: SparkSession, tables_dir: str,
                        pipelines: Sequence[str] = MONITORED_PIPELINES) -> DataFrame:
     """Check results summed per refresh run, dataset and check, to find the run in which a check failed.
