@@ -28,14 +28,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def file_count(spark: SparkSession, path: str) -> int:
-    """Number of files below ``path`` (0 when it does not exist), from one summary call."""
-    p, fs = _path(spark, path)
-    if not fs.exists(p):
-        return 0
-    return int(fs.getContentSummary(p).getFileCount())
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when ``path`` does not exist)."""
     p, fs = _path(spark, path)
