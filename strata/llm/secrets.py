@@ -7,6 +7,8 @@ when the log of the likelihood ratio exceeds a threshold per character.
 
 from __future__ import annotations
 
+import builtins
+import sys
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,8 @@ PATTERNS = {
     "access": (r"((AKIA[A-Z0-9]{16,}))", 20),
     "hex": (r"(([0-9a-f]{24,}))", 24),
 }
+#: How often the names of libraries are among the samples: about as many words as the documents have.
+NAMES_REPEATED = 24
 RANDOM = "random"
 KINDS = [*PATTERNS, RANDOM]
 
@@ -92,24 +96,53 @@ def randomness(text: Column, ratios: list[float]) -> Column:
     return total / (F.length(text) - 1)
 
 
-def labelled_strings(docs: DataFrame, max_docs: int = 500) -> DataFrame:
-    """Samples for ``train`` from at most ``max_docs`` documents, chosen by a hash of their id.
+def _identifiers(words: Column) -> Column:
+    """Every four words joined in one of the usual notations, which take turns."""
+    def named(start: Column) -> Column:
+        some = F.slice(words, start, 4)
+        title = F.array_join(F.transform(some, F.initcap), "")
+        snake = F.lower(F.array_join(some, "_"))
+        path = F.lower(F.array_join(some, "/"))
+        notations = [snake, title, F.concat(F.lit("/"), path), F.upper(snake), F.translate(snake, "_", "-"),
+                     F.concat(path, F.pmod(start, F.lit(10)).cast("string"), F.lit("/"), title)]
+        return F.array(*notations)[F.floor(start / 4).cast("int") % len(notations)]
 
-    Ordinary strings are the runs of key characters in texts without a fixed-pattern secret. Random
-    ones are digests in the usual notations: base 64, and hexadecimal in both cases.
+    starts = F.when(F.size(words) >= 4, F.sequence(F.lit(1), F.size(words) - 3, F.lit(4)))
+    return F.transform(starts, named)
+
+
+def labelled_strings(docs: DataFrame, sample_docs: int = 500) -> DataFrame:
+    """Samples for ``train``. About ``sample_docs`` documents take part, chosen by a hash.
+
+    Ordinary strings are identifiers and paths made of words, UUIDs, and rows of one character. The words
+    come from texts without a fixed-pattern secret and from the names in Python's and Spark's libraries.
+    Random strings are digests in base 64 and in hexadecimal.
     """
-    chosen = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max_docs)
+    spark = docs.sparkSession
+    chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(docs.count(), 1))) < sample_docs)
     clean = chosen.where(~reduce(Column.__or__, [F.coalesce(F.col("text").rlike(p), F.lit(False)) for p, _ in PATTERNS.values()]))
-    ordinary = clean.select(F.explode(F.regexp_extract_all("text", F.lit("([A-Za-z0-9+/_=-]{4,})"))).alias("value"))
+    names = " ".join(sorted({*dir(builtins), *dir(F), *dir(DataFrame), *sys.stdlib_module_names}))
+    library = spark.range(NAMES_REPEATED).select(F.regexp_extract_all(F.lit(names), F.lit("([A-Za-z][a-z]+)")).alias("words"), "id")
+    # Starting elsewhere each time joins the names' words in other notations.
+    library = library.select(F.slice("words", F.col("id").cast("int") + 1, F.size("words")).alias("words"))
+    words = clean.select(F.regexp_extract_all("text", F.lit("([A-Za-z]{2,})")).alias("words")).unionByName(library)
+    ordinary = words.select(F.explode(_identifiers(F.col("words"))).alias("value"))
+
     digest = F.sha2(F.col("id").cast("string"), 256)
-    notations = F.array(F.base64(F.unhex(digest)), F.base64(F.unhex(F.reverse(digest))), digest, F.upper(digest))
-    random = docs.sparkSession.range(max_docs).select(F.explode(notations).alias("value"))
-    return ordinary.withColumn("is_random", F.lit(False)).unionByName(random.withColumn("is_random", F.lit(True)))
+    uuid = F.regexp_replace(F.substring(digest, 1, 32), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    rows_of_one = F.transform(F.split(F.lit(ALPHABET), ""), lambda character: F.repeat(character, F.lit(24)))
+    digests = spark.range(sample_docs)
+    # Capitals are in many names, so it takes more UUIDs to make theirs known.
+    others = spark.range(4 * sample_docs).select(F.when(F.col("id") < sample_docs, uuid).otherwise(F.upper(uuid)).alias("value")).unionByName(
+        spark.range(60).select(F.explode(rows_of_one).alias("value"))
+    )
+    random = digests.select(F.explode(F.array(F.base64(F.unhex(digest)), F.base64(F.unhex(F.reverse(digest))), F.upper(digest))).alias("value"))
+    return ordinary.unionByName(others).withColumn("is_random", F.lit(False)).unionByName(random.withColumn("is_random", F.lit(True)))
 
 
 def secrets(docs: DataFrame, ratios: list[float], threshold: float = 0.3) -> DataFrame:
     """``doc_id``, ``base`` and ``found`` of every row of ``docs``: the spans of the fixed patterns, and
-    these with the strings that look random and overlap none of them. NULL texts hold no secrets."""
+    these with the strings that look random and overlap none of them. NULL texts hold no secrets. Repeated rows keep one result row each."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", base_spans(text).alias("base"), spans(text, RANDOM, f"(({CANDIDATE}))", 20).alias("strings"))
 

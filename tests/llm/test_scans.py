@@ -2,6 +2,7 @@ import random
 import re
 import string
 import textwrap
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -97,3 +98,22 @@ def test_random_strings_are_told_from_identifiers(spark):
     row = secrets(documents(spark, [(1, text, "a")]), ratios).select(written(F.col("found"))).first()[0]
     at, assign = text.index(keys[0]), text.index("token")
     assert row == f"random:{at}:{at + 32},assign:{assign}:{len(text)}"
+
+
+def test_paths_long_names_and_uuids_are_no_secrets(spark):
+    """Names, UUIDs and keys are made up for the test; the model has seen none of them."""
+    rng = random.Random(9)
+    harmless = [
+        "/usr/local/lib/python3/site-packages/pyspark", "com/example/service/impl/UserServiceImpl", "AbstractSingletonProxyFactoryBean",
+        "MAX_CONCURRENT_CONNECTIONS_PER_HOST", "getElementsByClassNameAndAttribute", "my-awesome-kubernetes-deployment",
+        "node_modules/webpack/lib/optimize/ChunkModuleIds", "2024-03-01-weekly-report-final", "0" * 23, "=" * 40, "-" * 30,
+    ]
+    uuids = [str(uuid.UUID(int=rng.getrandbits(128))) for _ in range(100)]
+    harmless += uuids[:50] + [u.upper() for u in uuids[50:]]
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=k)) for k in (20, 32, 40) for _ in range(50)]
+    keys += ["".join(rng.choices("0123456789ABCDEF", k=32)) for _ in range(50)]
+    rows = [(i, f"see {value} there", "a") for i, value in enumerate(harmless + keys)]
+    found = secrets(documents(spark, rows), train(labelled_strings(documents(spark)))).where("size(found) > 0").collect()
+    reported = {r["doc_id"] for r in found}
+    assert not [value for i, value in enumerate(harmless) if i in reported]
+    assert len(reported) >= 0.9 * len(keys)
