@@ -104,7 +104,7 @@ def trie_links(tries: np.ndarray, values: np.ndarray, max_bits: int, top: int =
             continue
         a0, a1, b0, b1, differing = pairs[:, ~direct]
         if bit not in ones:
-            ones[bit] = np.r_[0, np.cumsum((values >> np.uint64(bit)) & np.uint64(1), dtype=np.int64)]
+            ones[bit] = np.r_[0, np.cumsum((values >> np.uint64(bit)) & np.uint64(1), dtype=np.int32)]
         a_mid, b_mid = a1 - (ones[bit][a1] - ones[bit][a0]), b1 - (ones[bit][b1] - ones[bit][b0])
         itself = a0 == b0
         same = [np.stack(x) for x in ((a0, a_mid, b0, b_mid, differing), (a_mid, a1, b_mid, b1, differing))]
@@ -149,18 +149,32 @@ def _part_tries(fingerprints: DataFrame, max_bits: int, group_limit: int) -> Dat
 def fingerprint_links(fingerprints: DataFrame, max_bits: int, group_limit: int = 1_000_000) -> DataFrame:
     """``a, b``: pairs of distinct fingerprints that connect all that differ in few enough bits."""
 
-    def join_tries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [(b["trie"].to_numpy(), b["fingerprint"].to_numpy().view(np.uint64)) for b in batches]
-        if not rows:
-            return
-        tries, values = (np.concatenate(x) for x in zip(*rows, strict=True))
+    def links(batches: list[pd.DataFrame]) -> pd.DataFrame:
+        tries, values = (np.concatenate([b[name].to_numpy() for b in batches]) for name in ("trie", "fingerprint"))
+        values = values.view(np.uint64)
         order = np.lexsort((values, tries))
         tries, values = tries[order], values[order]
         label = trie_links(tries, values, max_bits)
         linked = np.flatnonzero(label != np.arange(len(label)))
-        yield pd.DataFrame({"a": values[linked].view(np.int64), "b": values[label[linked]].view(np.int64)})
+        return pd.DataFrame({"a": values[linked].view(np.int64), "b": values[label[linked]].view(np.int64)})
 
-    tries = _part_tries(fingerprints, max_bits, group_limit).repartition("trie")
+    def join_tries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Tries arrive one after the other; the last of a batch waits for the rest of it."""
+        waiting: list[pd.DataFrame] = []
+        for batch in batches:
+            if batch.empty:
+                continue
+            last = batch["trie"].iloc[-1]
+            if waiting and waiting[0]["trie"].iloc[0] == last:
+                waiting.append(batch)
+                continue
+            is_last = batch["trie"] == last
+            yield links([*waiting, batch[~is_last]])
+            waiting = [batch[is_last]]
+        if waiting:
+            yield links(waiting)
+
+    tries = _part_tries(fingerprints, max_bits, group_limit).repartition("trie").sortWithinPartitions("trie")
     return tries.mapInPandas(join_tries, "a long, b long")
 
 

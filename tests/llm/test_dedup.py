@@ -126,7 +126,9 @@ def test_links_in_large_tries_are_split_without_loss(spark):
     signed = [(v - (1 << 64) if v >> 63 else v,) for v in values]
     frame = spark.createDataFrame(signed, "fingerprint bigint").repartition(5)
     want = components(values, 3)
-    for limit in (1_000_000, 3):
+    batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    for limit, rows in ((1_000_000, "10000"), (1_000_000, "2"), (3, "7")):
+        spark.conf.set(batch_rows, rows)
         parent = list(range(len(values)))
         place = {v: i for i, v in enumerate(values)}
         links = [(place[r["a"] % (1 << 64)], place[r["b"] % (1 << 64)]) for r in fingerprint_links(frame, 3, limit).collect()]
@@ -134,3 +136,4 @@ def test_links_in_large_tries_are_split_without_loss(spark):
             for a, b in links:
                 parent[a] = parent[b] = min(parent[a], parent[b])
         assert parent == want
+    spark.conf.unset(batch_rows)
