@@ -12,7 +12,7 @@ prefixes and the pieces that end there. What "best" means depends on the model:
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import MutableSequence, Sequence
 from functools import lru_cache
 
 from sentencepiece import SentencePieceProcessor
@@ -119,7 +119,7 @@ class Pieces:
             found = known[beginning] = shorter if piece is None else ((len(beginning), piece), *shorter)
         return beginning, found
 
-    def extend(self, prefixes: list[Prefix], character: str, matches: Sequence[tuple[int, int]]) -> None:
+    def extend(self, prefixes: MutableSequence[Prefix], character: str, matches: Sequence[tuple[int, int]]) -> None:
         """Append the best segmentation of the prefix that ends with ``character``, given the pieces
         that end there, longest first."""
         best = None

@@ -6,6 +6,7 @@ segmentation of each prefix follows, of which only score, last piece and piece c
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 
 from strata.llm.pieces import EMPTY, pieces_of
 
-#: Words whose count a Python worker remembers.
-REMEMBERED_WORDS = 300_000
+#: How many words a Python worker remembers the count of, and how long these are at most. Texts without
+#: spaces are single words of any length.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 300_000, 32
 
 
 class PieceCounter:
@@ -27,17 +29,26 @@ class PieceCounter:
         for piece, i in self.pieces.ids.items():
             self._automaton.add_word(piece, (len(piece), i))
         self._automaton.make_automaton()
-        self._of_word = lru_cache(REMEMBERED_WORDS)(self._count_word)
+        self._longest = max(map(len, self.pieces.ids), default=1)
+        self._of_short_word = lru_cache(REMEMBERED_WORDS)(self._count_word)
 
     def _count_word(self, word: str) -> int:
-        matches: list[list[tuple[int, int]]] = [[] for _ in word]
-        for end, match in self._automaton.iter(word):
-            matches[end].append(match)
-        prefixes = [EMPTY]
-        for character, found in zip(word, matches, strict=True):
+        # Only prefixes that a piece can still reach back to are kept.
+        prefixes = deque([EMPTY], maxlen=self._longest)
+        matches = self._automaton.iter(word)
+        none = (len(word), None)
+        end, match = next(matches, none)
+        for at, character in enumerate(word):
+            found = []
+            while end == at:
+                found.append(match)
+                end, match = next(matches, none)
             self.pieces.extend(prefixes, character, found)
         return prefixes[-1][-1]
 
+    def _of_word(self, word: str) -> int:
+        return self._of_short_word(word) if len(word) <= REMEMBERED_LENGTH else self._count_word(word)
+
     def count(self, text: str | None) -> int:
         return sum(map(self._of_word, self.pieces.words(text)))
 

@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from sentencepiece import sentencepiece_model_pb2 as proto
 
 from strata.llm.encoding import decoded, encode_documents, round_trips
 from strata.llm.jobs import tokenizer_model
-from strata.llm.token_counts import token_counts
+from strata.llm.token_counts import PieceCounter, token_counts
 from tests.llm.documents import documents, texts
 
 
@@ -38,3 +39,20 @@ def test_ids_counts_and_round_trip_equal_the_tokenizer(spark, model):
     assert sorted(map(str, both)) == sorted(map(str, encoded))
     counts = sorted((r["doc_id"] or -1, r["n_tokens"]) for r in token_counts(docs, model).collect())
     assert counts == sorted((r["doc_id"] or -1, len(r["ids"])) for r in encoded)
+
+
+def test_counting_long_words_keeps_little_memory():
+    """Texts without spaces, made up for the test, are one word each."""
+    counter = PieceCounter(tokenizer_model())
+    rng = random.Random(3)
+    word = "".join(rng.choices("漢字語文本一二三", k=1_000_000))
+    counter.count(word[:1000])
+    tracemalloc.start()
+    for start in range(0, len(word), 100_000):
+        counter.count(word[start : start + 100_000])
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.reset_peak()
+    assert counter.count(word) > 0
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 1 << 20 and peak < 40 * len(word)
