@@ -2,7 +2,8 @@
 
 A notice can stand anywhere: on a line of its own, within a sentence, or wrapped in a comment block.
 Texts are read as plain words, and runs of words are compared with licence templates by the Dice
-coefficient of their word bigrams: twice the shared bigrams over all bigrams of both. The run most
+coefficient of their word bigrams: twice the shared bigrams over all bigrams of both. A template's bigrams
+count once however often a run repeats them, and others each time. The run most
 like a template begins and ends with bigrams of the template, as others at its ends only lower
 the coefficient. For a coefficient of ``t`` the smaller of two sets needs at least ``t / (2 - t)`` of
 the larger one's size, which bounds a run's length and rules out most runs before any is compared.
@@ -35,6 +36,15 @@ NAMES = (
     ("GPL-2.0", "the [GNU GPL], [version 2]"),
     ("GPL-2.0", "the GNU [GPL v2]"),
     ("GPL-2.0", "[the GPLv2]"),
+    ("LGPL-3.0", "the [GNU Lesser] General Public License, [version 3]"),
+    ("LGPL-3.0", "the GNU [LGPL v3]"),
+    ("LGPL-2.1", "the [GNU Lesser] General Public License, [version 2.1]"),
+    ("LGPL-2.1", "the GNU [LGPL v2.1]"),
+    ("AGPL-3.0", "the [GNU Affero] General Public License, [version 3]"),
+    ("AGPL-3.0", "the GNU [AGPL v3]"),
+    ("ISC", "the [ISC License]"),
+    ("BSD-2-Clause", "the [BSD 2-Clause] License"),
+    ("BSD-2-Clause", "the [2-Clause BSD] License"),
     ("BSD-3-Clause", "the [BSD 3-Clause] License"),
     ("BSD-3-Clause", "the [3-Clause BSD] License"),
     ("MPL-2.0", "the [Mozilla Public] License, [version 2.0]"),
@@ -51,7 +61,7 @@ NAMES = (
 #: bigrams in brackets is another licence or version, however like it is otherwise.
 TEMPLATES = (
     *[(license, f"Licensed under {name}.") for license, name in NAMES],
-    *[(license, f"Under the terms of {name}.") for license, name in NAMES],
+    *[(license, re.sub("^(the|a) ", "", name)) for license, name in NAMES],
     *[(license, f"SPDX-License-[Identifier: {license}]") for license in sorted({license for license, _ in NAMES})],
     ("Apache-2.0", 'Licensed under the [Apache License, Version 2.0] (the "License"); you may not use this file except in '
                    "compliance with the License. You may obtain a copy of the License at"),
@@ -76,8 +86,23 @@ TEMPLATES = (
     ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the [GNU General] "
                 "Public License as published by the Free Software Foundation; either [version 2] of the License, or (at your "
                 "option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met:"),
+    ("LGPL-3.0", "This library is free software; you can redistribute it and/or modify it under the terms of the [GNU Lesser] "
+                 "General Public License as published by the Free Software Foundation; either [version 3] of the License, or "
+                 "(at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the [GNU Lesser] "
+                 "General Public License as published by the Free Software Foundation; either [version 2.1] of the License, or "
+                 "(at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the [GNU Affero] "
+                 "General Public License as published by the Free Software Foundation, either [version 3] of the License, or "
+                 "(at your option) any later version."),
+    ("ISC", "[Permission to] use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    # Both BSD licences open alike. One goes on from its second condition to the disclaimer, the other has a third.
+    ("BSD-2-Clause", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+                     "following disclaimer in the documentation and/or other materials provided with the [distribution. THIS] "
+                     "SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"),
+    ("BSD-3-Clause", "[Neither the name] of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the [Mozilla Public] License, [v. 2.0]."),
     ("CC-BY-4.0", "This work is licensed under a Creative [Commons Attribution 4.0] International License."),
 )
@@ -85,6 +110,8 @@ TEMPLATES = (
 
 WORD = "[A-Za-z0-9]+"
 GAP = "[^A-Za-z0-9]"
+#: As many as a long has bits.
+MOST_BIGRAMS = 64
 
 
 def plain_words(text: str) -> list[str]:
@@ -142,39 +169,69 @@ def _has_anchor(text: Column, anchors: set[frozenset[str]]) -> Column:
 
 
 def _template(license: str, text: str, least: float) -> Column:
-    pairs = word_pairs(text)
+    pairs = list(dict.fromkeys(word_pairs(text)))
+    if len(pairs) > MOST_BIGRAMS:
+        raise ValueError(f"a template has more than {MOST_BIGRAMS} bigrams: {text[:60]}")
     return F.struct(
         F.lit(license).alias("license"),
-        F.array(*map(F.lit, sorted(set(pairs)))).alias("bigrams"),
-        F.array(*map(F.lit, sorted(telling_pairs(text)))).cast("array<string>").alias("telling"),
-        F.lit(ceil(least * len(set(pairs)) - 1e-9)).alias("fewest"),
-        F.lit(int(len(pairs) / least + 1e-9)).alias("longest"),
+        F.array(*map(F.lit, pairs)).alias("bigrams"),
+        F.lit(sum(1 << pairs.index(pair) for pair in telling_pairs(text))).cast("long").alias("telling"),
+        F.lit(ceil(least * len(pairs) - 1e-9)).alias("fewest"),
+        F.lit(int(len(word_pairs(text)) / least + 1e-9)).alias("longest"),
     )
 
 
-def _best_run(template: Column, bigrams: Column, hits: Column, min_dice: float) -> Column:
-    """``dice, n_pairs, at, license`` of the run of bigrams most like the template, the longest of equals;
-    NULL if none is like enough. ``hits`` are the places of bigrams that any template has."""
-    def compared(first: Column, last: Column) -> Column:
-        def dice(run: Column) -> Column:
-            shared = F.size(F.array_intersect(run, template["bigrams"]))
-            is_told = F.size(F.array_except(template["telling"], run)) == 0
-            return F.when(is_told, 2 * shared / (F.size(F.array_distinct(run)) + F.size(template["bigrams"])))
+def _best_run(template: Column, hits: Column, min_dice: float) -> Column:
+    """``dice, n_pairs, at`` of the run of bigrams most like the template, the shortest and first of equals;
+    NULL if none is like enough. ``hits`` are the places of bigrams that any template has.
 
-        n_pairs = last["at"] - first["at"] + 1
-        run = F.slice(bigrams, first["at"] + 1, n_pairs)
-        return F.struct(_once(run, dice).alias("dice"), n_pairs.alias("n_pairs"), first["at"].alias("at"))
+    From each possible start the end moves on once. What the run shares with the template is kept as a
+    set of bits, one for each of the template's bigrams, so a step takes the same time however long the run is.
+    """
+    none = F.struct(F.lit(0.0).alias("dice"), F.lit(0).alias("less"), F.lit(0).alias("before"))
 
-    def runs(own: Column) -> Column:
-        def from_first(first: Column, i: Column) -> Column:
-            ends = F.slice(own, i + template["fewest"], template["longest"])
-            near = F.filter(ends, lambda last: last["at"] - first["at"] < template["longest"])
-            return F.transform(near, lambda last: compared(first, last))
+    def from_start(own: Column, first: Column, i: Column, best: Column) -> Column:
+        def step(state: Column, last: Column) -> Column:
+            n_pairs = last["at"] - first["at"] + 1
 
-        return F.array_max(F.filter(F.flatten(F.transform(own, from_first)), lambda run: run["dice"] >= min_dice))
+            def compared(shared: Column) -> Column:
+                n_shared = F.bit_count(shared)
+                n_others = n_pairs - state["n"] - 1
+                dice = 2 * n_shared / (n_shared + n_others + F.size(template["bigrams"]))
+                run = F.struct(dice.alias("dice"), (-n_pairs).alias("less"), (-first["at"]).alias("before"))
+                is_better = (n_pairs <= template["longest"]) & (shared.bitwiseAND(template["telling"]) == template["telling"])
+                return F.struct(
+                    shared.alias("shared"), (state["n"] + 1).alias("n"),
+                    F.when(is_better, F.greatest(run, state["best"])).otherwise(state["best"]).alias("best"),
+                )
 
-    own = F.filter(hits, lambda hit: F.array_contains(template["bigrams"], hit["bigram"]))
-    return _once(own, runs)
+            return _once(state["shared"].bitwiseOR(last["bit"]), compared)
+
+        start = F.struct(F.lit(0).cast("long").alias("shared"), F.lit(0).alias("n"), best.alias("best"))
+        return F.aggregate(F.slice(own, i + 1, template["longest"]), start, step, lambda state: state["best"])
+
+    def runs(own: Column) -> Column:
+        # To be more like the template than the best run so far, a run needs a least number of shared bigrams, and so
+        # all others that stand between these. Most starts are ruled out by that.
+        size = F.size(template["bigrams"])
+
+        def next_start(state: Column, first: Column) -> Column:
+            dice = F.greatest(state["best"]["dice"], F.lit(min_dice))
+            fewest = F.ceil(dice / (2 - dice) * size - 1e-9).cast("int")
+            n_others = F.get(own, state["i"] + fewest - 1)["at"] - first["at"] + 1 - fewest
+            is_open = (2 * size / (2 * size + n_others) >= dice) & (state["best"]["dice"] < 1)
+            best = F.when(is_open, from_start(own, first, state["i"], state["best"])).otherwise(state["best"])
+            return F.struct((state["i"] + 1).alias("i"), best.alias("best"))
+
+        return F.aggregate(own, F.struct(F.lit(0).alias("i"), none.alias("best")), next_start, lambda state: state["best"])
+
+    places = F.transform(hits, lambda hit: F.struct(hit["at"].alias("at"), F.array_position(template["bigrams"], hit["bigram"]).alias("place")))
+    own = F.transform(
+        F.filter(places, lambda hit: hit["place"] > 0),
+        lambda hit: F.struct(hit["at"].alias("at"), F.call_function("shiftleft", F.lit(1).cast("long"), (hit["place"] - 1).cast("int")).alias("bit")),
+    )
+    best = _once(own, runs)
+    return _once(best, lambda run: F.when(run["dice"] >= min_dice, F.struct(run["dice"].alias("dice"), (-run["less"]).alias("n_pairs"), (-run["before"]).alias("at"))))
 
 
 def license_notices(
@@ -194,8 +251,12 @@ def license_notices(
 
     def matches(bigrams: Column) -> Column:
         def of_hits(hits: Column) -> Column:
-            best = F.transform(table, lambda template: F.struct(
-                template["license"].alias("license"), _best_run(template, bigrams, hits, min_dice).alias("run")
+            present = F.array_distinct(hits["bigram"])
+            possible = _once(present, lambda bigrams: F.filter(
+                table, lambda template: F.size(F.array_intersect(template["bigrams"], bigrams)) >= template["fewest"]
+            ))
+            best = F.transform(possible, lambda template: F.struct(
+                template["license"].alias("license"), _best_run(template, hits, min_dice).alias("run")
             ))
             return F.filter(best, lambda match: match["run"].isNotNull())
 

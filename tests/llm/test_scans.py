@@ -20,10 +20,12 @@ def best_dice(text):
         wanted, telling = set(word_pairs(template)), telling_pairs(template)
         longest = int(len(word_pairs(template)) * 1.5)
         for i in range(len(pairs)):
-            run = set()
+            run, others = set(), 0
             for pair in pairs[i : i + longest]:
                 run.add(pair)
-                if telling <= run and (dice := 2 * len(run & wanted) / (len(run) + len(wanted))) >= 0.8:
+                others += pair not in wanted
+                shared = len(run & wanted)
+                if telling <= run and (dice := 2 * shared / (shared + others + len(wanted))) >= 0.8:
                     found[name] = max(found.get(name, 0), dice)
     return found
 
@@ -56,7 +58,10 @@ def test_license_notices_within_sentences_and_comments(spark):
         "# SPDX-License-Identifier: Apache-2.0\nimport os": {"Apache-2.0"},
         "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
         "This work is licensed under the GNU General Public License, version 3.": {"GPL-3.0"},
-        "This work is licensed under the GNU Lesser General Public License, version 3.": set(),
+        "This work is licensed under the GNU Lesser General Public License, version 3.": {"LGPL-3.0"},
+        "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007": {"AGPL-3.0"},
+        "MIT License\n\nCopyright 2021 Jane Doe": {"MIT"},
+        "Under the ISC License.": {"ISC"},
         "Licensed under CC BY-NC-SA 4.0.": set(),
         "They met under the Mit bridge.": set(),
     }
@@ -117,3 +122,24 @@ def test_paths_long_names_and_uuids_are_no_secrets(spark):
     reported = {r["doc_id"] for r in found}
     assert not [value for i, value in enumerate(harmless) if i in reported]
     assert len(reported) >= 0.9 * len(keys)
+
+
+def test_license_notices_in_long_files_and_related_licenses(spark):
+    """The files are made up for the test: one of many notices, each with a changed word, and both BSD licences."""
+    notice = next(text for name, text in TEMPLATES if name == "MIT" and text.startswith("Permission"))
+    notice = notice.replace("furnished", "given")
+    long = "".join(f"Copyright 2021 Holder {i}\n{notice}\n\n" for i in range(2_200))
+    conditions = (
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+        "disclaimer in the documentation and/or other materials provided with the distribution."
+    )
+    third = (
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission."
+    )
+    disclaimer = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
+    texts = [long, f"2. {conditions}\n\n{disclaimer}", f"2. {conditions}\n\n3. {third}\n\n{disclaimer}"]
+    rows = license_notices(documents(spark, [(i, text, "a") for i, text in enumerate(texts)])).collect()
+    assert len(long) > 1_000_000
+    assert sorted((r["doc_id"], r["license"]) for r in rows) == [(0, "MIT"), (1, "BSD-2-Clause"), (2, "BSD-3-Clause")]
+    assert next(r["passage"] for r in rows if r["doc_id"] == 0) == notice
