@@ -201,6 +201,15 @@ def test_decimals_that_differ_between_new_files_are_refused(spark, zone, types):
         SchemaStore(spark, f"{zone}/schema").evolve(f"{zone}/landing")
 
 
+def test_files_with_equal_schemas_take_no_job_each(spark, zone):
+    types = "id bigint, d decimal(18,2)"
+    spark.range(40).selectExpr("id", "CAST(id AS decimal(18,2)) AS d").repartition(40).write.parquet(f"{zone}/landing")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = len(jobs(None))
+    assert SchemaStore(spark, f"{zone}/schema").evolve(f"{zone}/landing") == spark.createDataFrame([], types).schema
+    assert len(jobs(None)) - before < 20
+
+
 def test_schema_store_reads_a_bounded_number_of_lists(spark, zone, monkeypatch):
     monkeypatch.setattr(SchemaStore, "LISTS", 3)
     monkeypatch.setattr(SchemaStore, "GROUP", 2)
