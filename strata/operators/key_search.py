@@ -16,17 +16,42 @@ NO_KEY_TYPES = (T.FloatType, T.DoubleType, T.StructType, T.ArrayType, T.MapType,
 #: An estimate of distinct values below this share of the rows rules a column set out. It is ten times the
 #: estimate's standard error of 2 % away from one.
 UNIQUE_FROM = 0.8
+#: Tables of so many rows are compared by hashes first.
+HASHED_FROM = 1_000_000
+#: One in so many hashes is looked through first for equal rows.
+PARTS = 64
+#: So many repeated hashes are compared by their columns at once.
+SUSPECTS = 1000
 
 
 def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _unique(rows: DataFrame, sets: Iterable[Iterable[str]]) -> list[frozenset[str]]:
-    """Those of ``sets`` in which no two rows are equal. Each takes a short job, so several run at once."""
-    def is_unique(columns: Iterable[str]) -> bool:
-        counted = rows.groupBy(*map(_column, sorted(columns))).agg(F.count("*").alias("__n"))
-        return counted.where(F.col("__n") > 1).isEmpty()
+def _repeats(rows: DataFrame, columns: Sequence[str]) -> bool:
+    """Whether two rows are equal in ``columns``."""
+    counted = rows.groupBy(*map(_column, columns)).agg(F.count("*").alias("__n"))
+    return not counted.where(F.col("__n") > 1).isEmpty()
+
+
+def _unique(rows: DataFrame, n: int, sets: Iterable[Iterable[str]]) -> list[frozenset[str]]:
+    """Those of ``sets`` in which no two of the ``n`` rows are equal. Each takes a few short jobs, so several run at once.
+
+    Small tables are compared whole. In others, equal rows have equal hashes. So a set that isn't unique mostly shows it among one in ``PARTS`` of the hashes, and
+    for the others only hashes are shuffled; the columns themselves are compared where a hash repeats.
+    """
+    def is_unique(columns: frozenset[str]) -> bool:
+        names = sorted(columns)
+        if n < HASHED_FROM:
+            return not _repeats(rows, names)
+        hashed = F.xxhash64(*map(_column, names))
+        if _repeats(rows.where(F.pmod(hashed, F.lit(PARTS)) == 0), names):
+            return False
+        counted = rows.groupBy(hashed.alias("__hash")).agg(F.count("*").alias("__n")).where(F.col("__n") > 1)
+        repeated = [r["__hash"] for r in counted.select("__hash").limit(SUSPECTS).collect()]
+        if not repeated:
+            return True
+        return not _repeats(rows.where(hashed.isin(repeated)), names) and (len(repeated) < SUSPECTS or not _repeats(rows, names))
 
     sets = [frozenset(s) for s in sets]
     with ThreadPoolExecutor(max_workers=8) as pool:
@@ -53,7 +78,7 @@ def candidate_keys(rows: DataFrame) -> list[tuple[str, ...]]:
     names = [f.name for f in rows.schema.fields if not isinstance(f.dataType, NO_KEY_TYPES)]
     n, *filled = rows.agg(F.count("*"), *[F.count(_column(c)) for c in names]).first()
     columns = [c for c, found in zip(names, filled) if found == n]
-    if not n or not columns or not _unique(rows, [columns]):
+    if not n or not columns or not _unique(rows, n, [columns]):
         return []
     distinct: dict[str, int] = {}
     keys: list[frozenset[str]] = []
@@ -67,9 +92,9 @@ def candidate_keys(rows: DataFrame) -> list[tuple[str, ...]]:
             estimates = rows.agg(*[F.approx_count_distinct(F.xxhash64(*map(_column, s)), 0.02) for s in group]).first()
             if size == 1:
                 distinct |= {c: estimate for (c,), estimate in zip(group, estimates)}
-            keys += _unique(rows, [s for s, estimate in zip(group, estimates) if estimate >= UNIQUE_FROM * n])
+            keys += _unique(rows, n, [s for s, estimate in zip(group, estimates) if estimate >= UNIQUE_FROM * n])
         larger = {s for s in _largest_without(columns, keys) if len(s) > size}
-        unique = (larger & unique) | set(_unique(rows, larger - unique))
+        unique = (larger & unique) | set(_unique(rows, n, larger - unique))
     return [tuple(c for c in columns if c in key) for key in keys]
 
 

@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from strata.jobs import key_search, monitor
+from strata.operators import key_search as operators
 from strata.operators.change_points import change_points
 from strata.operators.key_search import candidate_keys, missing_numbers, near_equal_keys
 from tests.helpers import assert_same_rows, duck, tables_dir
@@ -47,6 +48,20 @@ def test_tables_without_candidate_keys(spark):
     assert candidate_keys(spark.createDataFrame([(1, None)], "a int, `b.c` string")) == [("a",)]
 
 
+def test_most_rows_are_compared_by_hash_only(spark, monkeypatch):
+    table, repeats, compared = spark.range(5000).selectExpr("id", "repeat(string(id), 20) AS note"), operators._repeats, []
+    monkeypatch.setattr(operators, "HASHED_FROM", 1000)
+    monkeypatch.setattr(operators, "_repeats", lambda rows, columns: compared.append(rows.count()) or repeats(rows, columns))
+    assert set(candidate_keys(table)) == {("id",), ("note",)}
+    assert compared and max(compared) < 500
+
+
+def test_one_repeated_row_among_many_is_found(spark, monkeypatch):
+    monkeypatch.setattr(operators, "HASHED_FROM", 1000)
+    for again in (17, 4000):
+        assert candidate_keys(spark.range(5000).unionByName(spark.range(again, again + 1))) == []
+
+
 def _edits(a, b):
     """0, 1, or 2 for any more."""
     if a == b:
