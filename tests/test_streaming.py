@@ -313,3 +313,14 @@ def test_event_log_appends_and_retries_replace(spark, zone):
     events = read_pipeline_logs(spark, logs, ["p1", "never_logged"])
     assert events.count() == 2
     assert events.where(F.col("event_type") == "flow_progress").count() == 2
+
+
+def test_new_files_are_looked_up_with_few_tasks(spark, zone):
+    _land(spark, zone, "a.parquet", _rows((1, 0, 1, "a")))
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, during = spark.conf.get(setting), []
+    stream = read_landing_stream(spark, f"{zone}/landing", spark.createDataFrame([], SCHEMA).schema)
+    target = Scd1Table(spark, f"{zone}/target", ["id"], "modifiedon", ["change_seq"])
+    run_triggered(stream, target, f"{zone}/checkpoint", after_write=lambda _: during.append(int(spark.conf.get(setting))))
+    assert during == [2 * spark.sparkContext.defaultParallelism]
+    assert spark.conf.get(setting) == before
