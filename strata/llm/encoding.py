@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 from strata.llm.pieces import EMPTY, UNKNOWN, Pieces, Prefix, pieces_of
 
 #: Bytes of text whose words are encoded together.
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 2_000_000
 
 
 def _ids(pieces: Pieces, word: str, prefixes: list[Prefix]) -> bytes:

@@ -1,12 +1,13 @@
 import random
 import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as proto
 
-from strata.llm.encoding import decoded, encode_documents, round_trips
+from strata.llm.encoding import _groups, decoded, encode_documents, round_trips
 from strata.llm.jobs import tokenizer_model
 from strata.llm.token_counts import PieceCounter, token_counts
 from tests.llm.documents import documents, texts
@@ -41,6 +42,14 @@ def test_ids_counts_and_round_trip_equal_the_tokenizer(spark, model):
     assert counts == sorted((r["doc_id"] or -1, len(r["ids"])) for r in encoded)
 
 
+def test_texts_are_encoded_a_few_megabytes_at_a_time():
+    """What a worker holds grows with the words of a group, so groups stay small whatever the batch."""
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(100)), "text": ["word " * 20_000] * 100})
+    groups = list(_groups(batch))
+    assert sum(g.num_rows for g in groups) == 100
+    assert max(g.num_rows for g in groups) * 100_000 < 3_000_000
+
+
 def test_counting_long_words_keeps_little_memory():
     """Texts without spaces, made up for the test, are one word each."""
     counter = PieceCounter(tokenizer_model())
