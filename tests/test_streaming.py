@@ -210,6 +210,21 @@ def test_files_with_equal_schemas_take_no_job_each(spark, zone):
     assert len(jobs(None)) - before < 20
 
 
+def test_tasks_find_the_files_whose_schemas_differ(spark, zone, monkeypatch):
+    read, footer = [], fs.parquet_schema_text
+    monkeypatch.setattr(SchemaStore, "FEW", 5, raising=False)
+    monkeypatch.setattr(fs, "parquet_schema_text", lambda session, path: (read.append(path), footer(session, path))[1])
+    spark.range(20).repartition(20).write.parquet(f"{zone}/landing/old %20+ü")
+    spark.range(20).selectExpr("id", "'x' AS added").repartition(20).write.parquet(f"{zone}/landing/new")
+    expected = spark.createDataFrame([], "id bigint, added string").schema
+    assert set(SchemaStore(spark, f"{zone}/schema").evolve(f"{zone}/landing").fields) == set(expected.fields)
+    assert set(read_landing_batch(spark, f"{zone}/landing").columns) == {"id", "added"}
+    assert len(read) <= 8
+    _land(spark, zone, "text.parquet", [("1",)], "id string")
+    with pytest.raises(SchemaChangeError):
+        read_landing_batch(spark, f"{zone}/landing")
+
+
 def test_schema_store_reads_a_bounded_number_of_lists(spark, zone, monkeypatch):
     monkeypatch.setattr(SchemaStore, "LISTS", 3)
     monkeypatch.setattr(SchemaStore, "GROUP", 2)
