@@ -112,6 +112,7 @@ def test_batch_latest_row_matches_the_upsert(spark):
     ("file:/lake/Data/x/MyData/a.parquet", "Data/a.parquet"),
     ("file:/lake/data/a%2Bb.parquet", "file:/lake/data/a%2Bb.parquet"),
     ("dbfs:/m/Data/p/prüfung%20000-1.parquet", "Data/p/prüfung 000-1.parquet"),
+    ("dbfs:/m/two\nlines/Data/a.parquet", "Data/a.parquet"),
 ])
 def test_lineage_names(spark, path, name):
     df = spark.createDataFrame([(path,)], "path string")
