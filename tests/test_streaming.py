@@ -4,13 +4,16 @@ each on a small landing zone the test writes itself."""
 import datetime as dt
 import decimal
 import json
+import subprocess
+import sys
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from strata.operators.changes import latest_per_key
-from strata.sources import fs
+from strata.sources import fs, landing
 from strata.sources.event_log import append_check_event, read_pipeline_logs
 from strata.sources.landing import (
     SchemaChangeError,
@@ -225,6 +228,11 @@ def test_tasks_find_the_files_whose_schemas_differ(spark, zone, monkeypatch):
         read_landing_batch(spark, f"{zone}/landing")
 
 
+def test_workers_compare_schemas_without_this_library():
+    sent = cloudpickle.dumps(landing._footer_texts())
+    subprocess.run([sys.executable, "-I", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"], input=sent, check=True, cwd="/")
+
+
 def test_schema_store_reads_a_bounded_number_of_lists(spark, zone, monkeypatch):
     monkeypatch.setattr(SchemaStore, "LISTS", 3)
     monkeypatch.setattr(SchemaStore, "GROUP", 2)
