@@ -37,6 +37,8 @@ class HistoryTable(Scd1Table):
     arrives late splits the period it falls into, whatever the order of arrival.
     """
 
+    FIRST_IN_ONE_PASS = False
+
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], sequence: str,
                  tie_break: Sequence[str], keep: int = 2, feed: bool = False):
         if not tie_break:

@@ -49,6 +49,26 @@ def test_storage_does_not_grow_with_the_number_of_runs(spark, path, keep):
     assert [r["is_current"] for r in table.stored_states().collect()] == [False] * (keep - 1) + [True]
 
 
+def test_a_batch_is_stored_without_a_shuffle_and_read_as_its_latest_versions(spark, path):
+    table = _upsert(spark, path)
+    batch = spark.createDataFrame([_version(1, day, day) for day in (3, 5, 4)], SCHEMA)
+    assert "Exchange" not in table.reduced(batch)._jdf.queryExecution().executedPlan().toString()
+    table.stage(batch, 0)
+    table.publish()
+    assert [r["seq"] for r in table.read().collect()] == [5]
+
+
+def test_a_first_state_is_written_without_keeping_its_rows_in_memory(spark, path, monkeypatch):
+    kept, frame = [], type(spark.range(0))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda rows, *level: kept.append(rows) or persist(rows, *level))
+    table = _upsert(spark, path)
+    _run(table, spark, [[_version(1, 0, 0), _version(2, 0, 0)]])
+    assert not kept
+    _run(table, spark, [[_version(1, 1, 1)]], first=1)
+    assert len(kept) == 1 and sorted(r["seq"] for r in table.read().collect()) == [0, 1]
+
+
 def test_fewer_states_stay_once_fewer_are_wanted(spark, path):
     for run in range(4):
         _run(_upsert(spark, path, keep=4), spark, [[_version(1, run, run)]], first=run)
